@@ -159,6 +159,19 @@ def dim_store(spark: SparkSession, root: str) -> DataFrame:
     return _store_gold(spark, "dim_store", Models(spark, root).store_dim)
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the calendar: 2020-2027, widened to whole years around every sale date.
+
+    Only the feed's smallest and largest sale date reach the driver.
+    """
+    lo, hi = Feeds(spark, root).transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    start, end = dt.date(2020, 1, 1), dt.date(2027, 12, 31)
+    if lo is not None:
+        start = min(start, dt.date(lo.year, 1, 1))
+        end = max(end, dt.date(hi.year, 12, 31))
+    return _store_gold(spark, "dim_date", gold.dim_date(spark, start, end))
+
+
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the line-item fact, partitioned by sale date."""
     return _store_gold(spark, "fct_sales", Models(spark, root).sales)
