@@ -20,12 +20,27 @@ def rank_below(df: DataFrame, value: str, name: str, descending: bool = False, b
     Ascending by default (rank 1 is the smallest value), or descending; ties
     share a rank. Rows with a NULL value get a NULL rank.
     """
-    key = F.col(value)
-    sort_key = (-key) if descending else key
-    hist = df.where(key.isNotNull()).groupBy(sort_key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    return rank_columns(df, {name: (value, descending)}, buckets)
+
+
+def rank_columns(df: DataFrame, ranks: dict[str, tuple[str, bool]], buckets: int = 64) -> DataFrame:
+    """Add several ranks at once: ``{name: (value column, descending)}``.
+
+    The bucket boundaries of every measure come from one aggregation pass; at
+    most ``buckets - 1`` values per measure reach the driver, whatever the data
+    size.
+    """
     fractions = [i / buckets for i in range(1, buckets)]
-    # At most ``buckets - 1`` boundary values reach the driver, whatever the data size.
-    bounds = hist.agg(F.percentile_approx("_v", fractions, 1000)).first()[0] or []
+    sort_keys = {name: (-F.col(v)) if desc else F.col(v) for name, (v, desc) in ranks.items()}
+    found = df.agg(*[F.percentile_approx(k, fractions, 1000).alias(n) for n, k in sort_keys.items()]).first()
+    out = df
+    for name, (value, _) in ranks.items():
+        out = _attach_rank(out, F.col(value).isNotNull(), sort_keys[name], found[name] or [], name)
+    return out
+
+
+def _attach_rank(df: DataFrame, present: "F.Column", sort_key: "F.Column", bounds: list, name: str) -> DataFrame:
+    hist = df.where(present).groupBy(sort_key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     boundary_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<long>")
     bucketed = hist.withColumn("_bucket", F.size(F.filter(boundary_array, lambda b: b < F.col("_v"))))
     within = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)

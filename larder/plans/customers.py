@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.config import ensure_checkpoint_dir
 from larder.functions import exact_ratio, month_start, normalize_lower, normalize_title, normalize_upper, trim_text
 from larder.functions.text import blank_to_default
 from larder.operators import latest_per_key
-from larder.operators.ranking import rank_below
+from larder.operators.ranking import rank_columns
 from larder.plans.gold import identified
 
 
@@ -73,13 +74,22 @@ def rfm_quintile_scores(customers: DataFrame) -> DataFrame:
     and the score is ``1 + floor(5 * (rank - 1) / n)``. Ranks are exact and
     computed without a single-task global window.
     """
-    buyers = customers.where(F.col("lifetime_orders") >= 1).select(
-        "customer_id", "days_since_last_purchase", "lifetime_orders", "lifetime_revenue"
+    ensure_checkpoint_dir(customers.sparkSession)
+    # Materialised once: the buyers feed a bounds pass, a count and three rank joins.
+    buyers = (
+        customers.where(F.col("lifetime_orders") >= 1)
+        .select("customer_id", "days_since_last_purchase", "lifetime_orders", "lifetime_revenue")
+        .checkpoint(eager=True)
     )
     n = buyers.agg(F.count(F.lit(1))).scalar()
-    ranked = rank_below(buyers, "days_since_last_purchase", "_r", descending=True)
-    ranked = rank_below(ranked, "lifetime_orders", "_f")
-    ranked = rank_below(ranked, "lifetime_revenue", "_m")
+    ranked = rank_columns(
+        buyers,
+        {
+            "_r": ("days_since_last_purchase", True),
+            "_f": ("lifetime_orders", False),
+            "_m": ("lifetime_revenue", False),
+        },
+    )
 
     def score(rank: str) -> "F.Column":
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank) - 1) / n)).cast("int")

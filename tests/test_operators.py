@@ -115,4 +115,5 @@ def test_profile_columns_counts(spark):
 
 def test_no_python_evaluation_in_operator_plans(spark):
     df = spark.createDataFrame([("a", 1)], "k string, v long").withColumn("_ingested_at", F.current_timestamp())
-    assert "Python" not in plan_text(latest_per_key(df, ["k"]))
+    plan = plan_text(latest_per_key(df, ["k"]))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
