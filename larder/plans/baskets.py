@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import exact_ratio, normalize_upper
@@ -22,7 +22,7 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     per_size = baskets(lines).groupBy("lines_per_basket").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"), F.sum("basket_value").alias("_value")
     )
-    all_baskets = F.sum("baskets").over(Window.partitionBy())
+    all_baskets = per_size.agg(F.sum("baskets")).scalar()
     return per_size.select(
         "lines_per_basket",
         "baskets",

@@ -76,11 +76,11 @@ def channel_mix_by_region(sales: DataFrame) -> DataFrame:
 def payment_method_mix(sales: DataFrame) -> DataFrame:
     """Lines, baskets and revenue per payment method, with its share of all lines.
 
-    The share's denominator is a window over the aggregated rows, one per
-    payment method.
+    The share's denominator is a scalar subquery over the aggregated rows,
+    computed once and used as a constant.
     """
     agg = sales.groupBy("payment_method").agg(_count_lines(), _baskets(), _sum_money("total_amount", "revenue"))
-    all_lines = F.sum("lines").over(Window.partitionBy())
+    all_lines = agg.agg(F.sum("lines")).scalar()
     return agg.select(
         "payment_method",
         "lines",
@@ -323,7 +323,7 @@ def inventory_health(inventory: DataFrame) -> DataFrame:
     agg = latest_snapshot(inventory).groupBy("inventory_status").agg(
         F.count(F.lit(1)).cast("long").alias("product_store_combos")
     )
-    total = F.sum("product_store_combos").over(Window.partitionBy())
+    total = agg.agg(F.sum("product_store_combos")).scalar()
     return agg.select(
         "inventory_status",
         "product_store_combos",
