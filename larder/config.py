@@ -50,6 +50,26 @@ SESSION_DEFAULTS = {
 }
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle settings sized to the input, for large clusters.
+
+    Adaptive execution starts from enough shuffle partitions that each holds
+    about ``target_partition_bytes`` of the input, then coalesces small ones
+    and splits skewed ones, so partitions fit executor memory without spilling.
+    The count is capped at 100,000: beyond that the bookkeeping of every map
+    task writing to every reducer costs more than larger partitions do.
+    """
+    partitions = min(100_000, max(200, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxRecordsPerFile": "20000000",
+    }
+
+
 def build_session(
     app: str = "larder",
     master: str | None = None,

@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,12 +55,18 @@ def refresh_warehouse(
         columns[name] = df.columns
         return store.write(name, df, version, order_by, date_col)
 
-    write("dim_customer", gold.dim_customer(views["stg_customers"], views["stg_transactions"], ctx.as_of, ctx.run_ts))
-    write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
-    write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
-    write("dim_date", gold.dim_date(spark))
-    sales = gold.fct_sales(views["stg_transactions"], views["stg_products"], views["stg_stores"])
-    sales_path = write("fct_sales", sales)
+    # The deduplicated sale lines feed both the customer dimension and the line
+    # fact; keep them for this run instead of deduplicating bronze twice.
+    lines = views["stg_transactions"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
+        write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
+        write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
+        write("dim_date", gold.dim_date(spark))
+        sales = gold.fct_sales(lines, views["stg_products"], views["stg_stores"])
+        sales_path = write("fct_sales", sales)
+    finally:
+        lines.unpersist()
     stored_sales = read_table(spark, sales_path, sales.columns)
     write("fct_daily_sales", gold.fct_daily_sales(stored_sales, ctx.run_ts))
     write("fct_inventory", gold.fct_inventory(views["stg_inventory"], ctx.run_ts))
