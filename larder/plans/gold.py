@@ -27,7 +27,16 @@ from larder.functions import (
     surrogate_key,
     utc_hour,
 )
-from larder.operators import date_spine, enrich
+from larder.operators import (
+    attach_metrics,
+    date_spine,
+    enrich,
+    first_last,
+    mean_money,
+    ratio_of_sums,
+    share_of_rows,
+    stamp_run,
+)
 
 # Storage layout of each gold table: (date partition column or None, row order).
 LAYOUTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
@@ -56,25 +65,34 @@ def customer_lifetime_metrics(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
     Means and shares are per line, not per order.
     """
     agg = identified(lines).groupBy("customer_id").agg(
-        F.count_distinct("transaction_id").alias("lifetime_orders"),
-        F.sum("total_amount").alias("_revenue"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.min("transaction_date").alias("first_purchase_date"),
-        F.max("transaction_date").alias("last_purchase_date"),
-        F.count_if(F.col("channel") == "online").alias("_online_lines"),
+        F.count_distinct("transaction_id").cast("long").alias("lifetime_orders"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("lifetime_revenue"),
+        mean_money("total_amount").alias("avg_order_value"),
+        *first_last("transaction_date", "first_purchase_date", "last_purchase_date"),
+        share_of_rows(F.col("channel") == "online", digits=1).alias("online_pct"),
     )
-    return agg.select(
+    return agg.withColumn("days_since_last_purchase", days_between(as_of, "last_purchase_date")).select(
         "customer_id",
-        F.col("lifetime_orders").cast("long").alias("lifetime_orders"),
-        F.col("_revenue").cast("decimal(38,2)").alias("lifetime_revenue"),
-        exact_ratio("_revenue", "_lines", times=1, digits=2, num_scale=2, den_scale=0).alias("avg_order_value"),
+        "lifetime_orders",
+        "lifetime_revenue",
+        "avg_order_value",
         "first_purchase_date",
         "last_purchase_date",
-        days_between(as_of, "last_purchase_date").alias("days_since_last_purchase"),
-        exact_ratio("_online_lines", "_lines", times=100, digits=1, num_scale=0, den_scale=0).alias("online_pct"),
+        "days_since_last_purchase",
+        "online_pct",
     )
 
 
+# Metrics of customers without purchases: no orders or revenue, recency 9999.
+NON_BUYER_DEFAULTS = {
+    "lifetime_orders": 0,
+    "lifetime_revenue": 0,
+    "avg_order_value": 0,
+    "days_since_last_purchase": 9999,
+    "online_pct": 0,
+}
+
+
 def dim_customer(
     customers: DataFrame,
     lines: DataFrame,
@@ -88,10 +106,7 @@ def dim_customer(
     customer feed do not appear.
     """
     metrics = customer_lifetime_metrics(lines, as_of)
-    joined = customers.join(metrics, on="customer_id", how="left")
-    orders = F.coalesce(F.col("lifetime_orders"), F.lit(0).cast("long"))
-    revenue = F.coalesce(F.col("lifetime_revenue"), F.lit(0).cast("decimal(38,2)"))
-    recency = F.coalesce(F.col("days_since_last_purchase"), F.lit(9999).cast("long"))
+    joined = attach_metrics(customers, metrics, "customer_id", NON_BUYER_DEFAULTS)
     return joined.select(
         surrogate_key("customer_id").alias("customer_key"),
         "customer_id",
@@ -105,14 +120,14 @@ def dim_customer(
         "is_active",
         "activity_status",
         "days_since_signup",
-        orders.alias("lifetime_orders"),
-        revenue.alias("lifetime_revenue"),
-        F.coalesce(F.col("avg_order_value"), F.lit(0).cast("decimal(10,2)")).alias("avg_order_value"),
+        "lifetime_orders",
+        "lifetime_revenue",
+        "avg_order_value",
         "first_purchase_date",
         "last_purchase_date",
-        recency.alias("days_since_last_purchase"),
-        F.coalesce(F.col("online_pct"), F.lit(0).cast("decimal(10,1)")).alias("online_pct"),
-        customer_segment(revenue, orders, recency).alias("customer_segment"),
+        "days_since_last_purchase",
+        "online_pct",
+        customer_segment("lifetime_revenue", "lifetime_orders", "days_since_last_purchase").alias("customer_segment"),
         F.lit(run_ts).alias("_updated_at"),
     )
 
@@ -237,26 +252,16 @@ def fct_daily_sales(sales: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> D
     """
     keys = ["transaction_date", "store_id", "store_region", "channel"]
     agg = sales.groupBy(*keys).agg(
-        F.count_distinct("transaction_id").alias("transaction_count"),
-        F.sum("quantity").alias("units_sold"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("total_amount").alias("gross_revenue"),
-        F.sum("discount_amount").alias("total_discounts"),
-        F.sum("gross_profit").alias("gross_profit"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
-    return agg.select(
-        *keys,
-        F.col("transaction_count").cast("long").alias("transaction_count"),
-        F.col("units_sold").cast("long").alias("units_sold"),
-        F.col("unique_customers").cast("long").alias("unique_customers"),
-        F.col("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"),
-        F.col("total_discounts").cast("decimal(38,2)").alias("total_discounts"),
-        F.col("gross_profit").cast("decimal(38,2)").alias("gross_profit"),
-        exact_ratio("gross_revenue", "_lines", times=1, digits=2, den_scale=0).alias("avg_transaction_value"),
-        exact_ratio("gross_profit", "gross_revenue", times=100, digits=2).alias("margin_pct"),
-        F.lit(run_ts).alias("_updated_at"),
+        F.count_distinct("transaction_id").cast("long").alias("transaction_count"),
+        F.sum("quantity").cast("long").alias("units_sold"),
+        F.count_distinct("customer_id").cast("long").alias("unique_customers"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("gross_revenue"),
+        F.sum("discount_amount").cast("decimal(38,2)").alias("total_discounts"),
+        F.sum("gross_profit").cast("decimal(38,2)").alias("gross_profit"),
+        mean_money("total_amount").alias("avg_transaction_value"),
+        ratio_of_sums("gross_profit", "total_amount").alias("margin_pct"),
     )
+    return stamp_run(agg, run_ts)
 
 
 def fct_inventory(inventory: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -23,7 +23,7 @@ from larder.plans import baskets, customers, gold, governance, inventory, qualit
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, table_path
-from larder.sources.sinks import TableStore, append_rows, publish_partitioned, publish_table, publish_view, read_table
+from larder.sources.sinks import TableStore, publish_partitioned, publish_table, publish_view, read_table
 from larder.streaming import pos
 
 log = logging.getLogger(__name__)
@@ -276,13 +276,7 @@ def scan_recent_sales(spark: SparkSession, root: str) -> DataFrame:
     at planning time, so only those days' files are listed and read.
     """
     stored = _store_gold(spark, "fct_sales", Models(spark, root).sales)
-    return recent_sales(stored, CTX.as_of, 30, ["S001", "S007"])
-
-
-def recent_sales(sales: DataFrame, as_of: dt.date, days: int, stores: list[str]) -> DataFrame:
-    """Rows of a day-partitioned sales fact in ``[as_of - days, as_of)`` for the given stores."""
-    d = F.col("transaction_date")
-    return sales.where((d >= F.lit(as_of - dt.timedelta(days=days))) & (d < F.lit(as_of)) & F.col("store_id").isin(stores))
+    return reports.scan_recent(stored, 30, CTX.as_of, {"store_id": ["S001", "S007"]})
 
 
 # ---------------------------------------------------------------- daily reports
@@ -432,7 +426,7 @@ def log_quality_results(spark: SparkSession, root: str) -> DataFrame:
     history = f"{new_run_dir(spark, 'quality_history')}/test_results"
     result = None
     for run_ts in (CTX.run_ts, CTX.run_ts + dt.timedelta(days=1)):
-        result = append_rows(quality.run_quality_suite(m.sales, m.customer_dim, m.product_dim, run_ts), history)
+        result = quality.log_quality_results(quality.run_quality_suite(m.sales, m.customer_dim, m.product_dim, run_ts), history)
     return result
 
 

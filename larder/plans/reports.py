@@ -7,6 +7,8 @@ one store) rather than over line items. Money shares and margins are exact.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,6 +191,21 @@ def _trend(daily: DataFrame, period: "F.Column", period_name: str, by: str) -> D
     return agg.withColumn("margin_pct", exact_ratio("gross_profit", "gross_revenue", times=100, digits=2))
 
 
+TREND_GRAINS = ("week", "month", "quarter", "year")
+
+
+def sales_trend(daily: DataFrame, grain: str, by: str) -> DataFrame:
+    """Trend of the additive daily measures per period (``week`` starts on Sunday) and ``by``.
+
+    Only sums are rolled up; the margin is recomputed from them, and distinct
+    counts, which do not add up across days, are left out.
+    """
+    if grain not in TREND_GRAINS:
+        raise ValueError(f"grain must be one of {TREND_GRAINS}")
+    period = week_start("transaction_date") if grain == "week" else F.trunc("transaction_date", grain)
+    return _trend(daily, period, f"{grain}_start", by)
+
+
 def sales_trend_monthly(daily: DataFrame) -> DataFrame:
     """Monthly revenue, discount, unit and profit trend per region; margin from the sums."""
     return _trend(daily, month_start("transaction_date"), "month_start", "store_region")
@@ -199,6 +216,26 @@ def sales_trend_weekly_store(daily: DataFrame) -> DataFrame:
     return _trend(daily, week_start("transaction_date"), "week_start", "store_id")
 
 
+def scan_recent(
+    fact: DataFrame,
+    days: int,
+    as_of: dt.date,
+    filters: dict[str, list] | None = None,
+    date_col: str = "transaction_date",
+) -> DataFrame:
+    """Rows of a day-partitioned fact in ``[as_of - days, as_of)``, optionally for given key values.
+
+    The day range is a plain predicate on the partition column, so only the
+    partitions of those days are listed and read; key values are pushed into
+    the Parquet scan.
+    """
+    d = F.col(date_col)
+    cond = (d >= F.lit(as_of - dt.timedelta(days=days))) & (d < F.lit(as_of))
+    for col, values in (filters or {}).items():
+        cond = cond & F.col(col).isin(list(values))
+    return fact.where(cond)
+
+
 def month_over_month_growth(daily: DataFrame) -> DataFrame:
     """Monthly revenue per region against the calendar month just before it."""
     monthly = (

@@ -27,7 +27,7 @@ from larder.functions import (
     trim_text,
     years_between,
 )
-from larder.operators import latest_per_key
+from larder.operators import latest_per_key, require_keys
 
 LINEAGE = ["_ingested_at", "_source_system"]
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -82,7 +82,7 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
 
 def stg_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Current version of every customer, standardised, with tenure and activity status."""
-    latest = latest_per_key(raw, ["customer_id"]).where(F.col("customer_id").isNotNull())
+    latest = require_keys(latest_per_key(raw, ["customer_id"]), ["customer_id"])
     since_activity = days_between(as_of, "last_activity_date")
     return latest.select(
         "customer_id",
@@ -111,7 +111,7 @@ def stg_customers(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 def stg_products(raw: DataFrame) -> DataFrame:
     """Current version of every product with cleaned categories, margin and price tier."""
-    latest = latest_per_key(raw, ["product_id"]).where(F.col("product_id").isNotNull())
+    latest = require_keys(latest_per_key(raw, ["product_id"]), ["product_id"])
     return latest.select(
         "product_id",
         trim_text("product_name").alias("product_name"),
@@ -160,7 +160,7 @@ def stg_stores(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, dedupe: bool = Fa
     latest delivery of each store instead.
     """
     rows = latest_per_key(raw, ["store_id"]) if dedupe else raw
-    return _clean_stores(rows.where(F.col("store_id").isNotNull()), as_of)
+    return _clean_stores(require_keys(rows, ["store_id"]), as_of)
 
 
 def stg_stores_deduplicated(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -174,9 +174,7 @@ def stg_inventory(raw: DataFrame) -> DataFrame:
     A NULL snapshot date survives as its own group; rows without store or
     product are dropped after deduplication.
     """
-    latest = latest_per_key(raw, ["snapshot_date", "store_id", "product_id"]).where(
-        F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
-    )
+    latest = require_keys(latest_per_key(raw, ["snapshot_date", "store_id", "product_id"]), ["store_id", "product_id"])
     reorder = F.coalesce(F.col("reorder_point").cast("long"), F.lit(0).cast("long"))
     on_hand = F.col("stock_on_hand").cast("long")
     flags = stock_flags(on_hand, reorder)

@@ -84,6 +84,16 @@ def read_landed(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
+def stamp_lineage(df: DataFrame, loaded_at: dt.datetime | None, source: str | None) -> DataFrame:
+    """Fill missing lineage columns with the load's time and source, when given."""
+    stamps = {}
+    if loaded_at is not None:
+        stamps["_ingested_at"] = F.coalesce(F.col("_ingested_at"), F.lit(loaded_at))
+    if source is not None:
+        stamps["_source_system"] = F.coalesce(F.col("_source_system"), F.lit(source))
+    return df.withColumns(stamps) if stamps else df
+
+
 def _loaded_batches(spark: SparkSession, bronze: Bronze) -> DataFrame | None:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(bronze.manifest)
@@ -98,11 +108,14 @@ def load_bronze(
     path: str,
     fmt: str = "parquet",
     loaded_at: dt.datetime | None = None,
+    source: str | None = None,
 ) -> dict[str, object]:
     """Append one landed batch of a feed to its bronze table; returns its load counts.
 
-    Lineage columns are kept as delivered. A batch already in the manifest is
-    skipped and reported with nothing appended.
+    Lineage columns are kept as delivered. Files landed without them are
+    stamped: a missing load time becomes ``loaded_at`` and a missing source
+    ``source``, when given. A batch already in the manifest is skipped and
+    reported with nothing appended.
     """
     _, schema, _ = FEEDS[feed]
     bid = batch_id(spark, path)
@@ -110,7 +123,7 @@ def load_bronze(
     if seen is not None and seen.where((F.col("feed") == feed) & (F.col("batch_id") == bid)).limit(1).count():
         return {"feed": feed, "rows_read": 0, "rows_appended": 0, "rows_quarantined": 0}
 
-    raw = read_landed(spark, path, fmt, schema)
+    raw = stamp_lineage(read_landed(spark, path, fmt, schema), loaded_at, source)
     landed = raw.withColumn("_fits", fits_schema(raw.schema)).persist()
     try:
         good = landed.where("_fits").select(*schema.fieldNames())

@@ -66,6 +66,19 @@ def publish_partitioned(
     return read_table(df.sparkSession, path, df.columns)
 
 
+def publish_clustered(
+    df: DataFrame, path: str, cols: Sequence[str], date_col: str | None = None
+) -> DataFrame:
+    """Store rows with like values of ``cols`` together (by day first when ``date_col`` is given).
+
+    Parquet keeps min/max statistics per file and row group, so readers
+    filtering on these columns skip everything outside their range.
+    """
+    if date_col:
+        return publish_partitioned(df, path, date_col, cols)
+    return publish_table(df, path, cols)
+
+
 def publish_table(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with a query result, rows stored in ``order_by`` order; returns it read back."""
     write_table(df, path, order_by)

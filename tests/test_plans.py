@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from larder.config import new_run_dir
-from larder.plans import jobs
+from larder.plans import jobs, reports
 from larder.plans.reference_sql import BY_QUERY
 from larder.sources.sinks import publish_partitioned
 from tests.conftest import data_folder
@@ -36,7 +36,7 @@ def test_key_filter_reaches_the_scan_but_validation_stays_above_the_window(spark
 def test_recent_sales_read_only_their_day_partitions(spark):
     m = jobs.Models(spark, data_folder("sf0.001"))
     stored = publish_partitioned(m.sales, new_run_dir(spark, "plan_test") + "/fct_sales", "transaction_date", ("store_id",))
-    recent = jobs.recent_sales(stored, dt.date(2025, 1, 1), 30, ["S001", "S007"])
+    recent = reports.scan_recent(stored, 30, dt.date(2025, 1, 1), {"store_id": ["S001", "S007"]})
     plan = plan_text(recent)
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
     assert "transaction_date#" in plan and ">= 2024-12-02" in plan
