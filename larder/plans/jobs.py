@@ -12,12 +12,11 @@ what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.config import UTC, RunContext, new_run_dir
+from larder.config import RunContext, new_run_dir
 from larder.functions import exact_ratio
 from larder.plans import baskets, customers, gold, governance, inventory, quality, reports, silver, warehouse
 from larder.schemas import FEEDS
@@ -26,8 +25,6 @@ from larder.sources.feeds import Feeds, table_path
 from larder.sources.sinks import TableStore, publish_partitioned, publish_table, publish_view, read_table
 from larder.streaming import pos
 
-log = logging.getLogger(__name__)
-
 # The reporting date and run instant the landed feeds are described against.
 CTX = RunContext()
 
@@ -519,55 +516,6 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-INCREMENTAL_CUTOFF = dt.datetime(2024, 12, 1, tzinfo=UTC)
-
-
-def incremental_fct_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build the sales fact from loads before the cutoff, then refresh only affected days."""
-    feeds = Feeds(spark, root)
-    before = F.col("_ingested_at") < F.lit(INCREMENTAL_CUTOFF)
-    path = f"{new_run_dir(spark, 'fct_sales_incremental')}/fct_sales"
-    initial = gold.fct_sales(
-        silver.stg_transactions(feeds.transactions.where(before)),
-        silver.stg_products(feeds.products.where(before)),
-        silver.stg_stores(feeds.stores.where(before), CTX.as_of),
-    )
-    warehouse.write_sales_fact(path, initial)
-    dims_changed = (
-        feeds.products.select("_ingested_at").unionByName(feeds.stores.select("_ingested_at")).where(~before).limit(1).count()
-        > 0
-    )
-    outcome = warehouse.refresh_sales_partitions(
-        spark,
-        path,
-        feeds.transactions,
-        silver.stg_products(feeds.products),
-        silver.stg_stores(feeds.stores, CTX.as_of),
-        INCREMENTAL_CUTOFF,
-        dims_changed,
-    )
-    log.info(
-        "rewrote %d sale-date partitions%s: %s",
-        len(outcome.rewritten_dates),
-        " (dimension change, full rewrite)" if outcome.full_rebuild else "",
-        outcome.rewritten_dates,
-    )
-    return read_table(spark, path, initial.columns)
-
-
-MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=UTC)
-
-
-def merge_customer_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Build current customers from loads before the cutoff, then merge the later loads."""
-    raw = Feeds(spark, root).customers
-    before = F.col("_ingested_at") < F.lit(MERGE_CUTOFF)
-    store = TableStore(spark, f"{new_run_dir(spark, 'customers_merge')}/tables")
-    warehouse.write_initial_customers(store, raw.where(before), CTX.as_of)
-    merged = warehouse.merge_customer_updates(store, raw.where(~before), CTX.as_of)
-    return merged.drop(warehouse.RAW_VERSION)
-
-
 # --------------------------------------------------------------------- streaming
 
 POS_FILE = "pos_events.parquet"
