@@ -22,11 +22,11 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     per_size = baskets(lines).groupBy("lines_per_basket").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"), F.sum("basket_value").alias("_value")
     )
-    all_baskets = per_size.agg(F.sum("baskets")).scalar()
-    return per_size.select(
+    with_total = per_size.withColumn("_all", per_size.agg(F.sum("baskets")).scalar())
+    return with_total.select(
         "lines_per_basket",
         "baskets",
-        exact_ratio("baskets", all_baskets, times=100, digits=2, num_scale=0, den_scale=0).alias("share_pct"),
+        exact_ratio("baskets", "_all", times=100, digits=2, num_scale=0, den_scale=0).alias("share_pct"),
         exact_ratio("_value", "baskets", times=1, digits=2, den_scale=0).alias("avg_basket_value"),
     )
 
@@ -41,7 +41,7 @@ def product_pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     are partially aggregated before their shuffle.
     """
     items = lines.where(F.col("product_id").isNotNull()).select("transaction_id", "product_id").distinct()
-    n_baskets = items.agg(F.count_distinct("transaction_id")).scalar()
+    n_baskets = F.col("_n_baskets")
     item_counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = item_counts.where(F.col("n") >= min_baskets)
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
@@ -56,7 +56,11 @@ def product_pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
-    scored = pairs.join(na, "product_a").join(nb, "product_b")
+    scored = (
+        pairs.join(na, "product_a")
+        .join(nb, "product_b")
+        .withColumn("_n_baskets", items.agg(F.count_distinct("transaction_id")).scalar())
+    )
     n_ab = F.col("baskets").cast("double")
     total = n_baskets.cast("double")
     return scored.select(

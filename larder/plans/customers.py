@@ -81,7 +81,6 @@ def rfm_quintile_scores(customers: DataFrame) -> DataFrame:
         .select("customer_id", "days_since_last_purchase", "lifetime_orders", "lifetime_revenue")
         .checkpoint(eager=True)
     )
-    n = buyers.agg(F.count(F.lit(1))).scalar()
     ranked = rank_columns(
         buyers,
         {
@@ -91,8 +90,10 @@ def rfm_quintile_scores(customers: DataFrame) -> DataFrame:
         },
     )
 
+    ranked = ranked.withColumn("_n", buyers.agg(F.count(F.lit(1))).scalar())
+
     def score(rank: str) -> "F.Column":
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank) - 1) / n)).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank) - 1) / F.col("_n"))).cast("int")
 
     scored = ranked.select(
         "customer_id", score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score")

@@ -82,13 +82,13 @@ def payment_method_mix(sales: DataFrame) -> DataFrame:
     computed once and used as a constant.
     """
     agg = sales.groupBy("payment_method").agg(_count_lines(), _baskets(), _sum_money("total_amount", "revenue"))
-    all_lines = agg.agg(F.sum("lines")).scalar()
-    return agg.select(
+    with_total = agg.withColumn("_all_lines", agg.agg(F.sum("lines")).scalar())
+    return with_total.select(
         "payment_method",
         "lines",
         "baskets",
         "revenue",
-        exact_ratio("lines", all_lines, times=100, digits=1, num_scale=0, den_scale=0).alias("line_share_pct"),
+        exact_ratio("lines", "_all_lines", times=100, digits=1, num_scale=0, den_scale=0).alias("line_share_pct"),
     )
 
 
@@ -360,11 +360,11 @@ def inventory_health(inventory: DataFrame) -> DataFrame:
     agg = latest_snapshot(inventory).groupBy("inventory_status").agg(
         F.count(F.lit(1)).cast("long").alias("product_store_combos")
     )
-    total = agg.agg(F.sum("product_store_combos")).scalar()
-    return agg.select(
+    with_total = agg.withColumn("_all", agg.agg(F.sum("product_store_combos")).scalar())
+    return with_total.select(
         "inventory_status",
         "product_store_combos",
-        exact_ratio("product_store_combos", total, times=100, digits=1, num_scale=0, den_scale=0).alias("pct"),
+        exact_ratio("product_store_combos", "_all", times=100, digits=1, num_scale=0, den_scale=0).alias("pct"),
     ).orderBy(F.desc("product_store_combos"), F.asc("inventory_status"))
 
 
