@@ -14,7 +14,7 @@ from larder.config import RunContext, ensure_checkpoint_dir
 from larder.operators import latest_per_key
 from larder.plans import gold, silver
 from larder.plans.quality import RESULT_COLUMNS, run_quality_suite
-from larder.sources.sinks import TableStore, append_rows, publish_view, read_table, write_table
+from larder.sources.sinks import TableStore, append_rows, layout, publish_view, read_table, write_table
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
@@ -154,8 +154,7 @@ def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, da
     """Replace exactly the given day partitions of a table with ``content``."""
     _, order_by = gold.LAYOUTS["fct_sales"]
     (
-        content.repartitionByRange("transaction_date", *order_by)
-        .sortWithinPartitions("transaction_date", *order_by)
+        layout(content, order_by, "transaction_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("transaction_date")

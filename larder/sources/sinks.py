@@ -26,15 +26,21 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def layout(df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None) -> DataFrame:
-    """Arrange rows for storage: ranges of the sort key per task, sorted inside.
-
-    Range partitioning on (day, order columns) keeps each output file to a
-    narrow slice of days and keys, so min/max statistics let readers skip files,
-    and a busy day is split across several tasks instead of one.
+    """Arrange rows for storage so readers can skip what they do not need.
+
+    Day-partitioned facts are rebalanced by day: one shuffle, after which
+    adaptive execution splits a busy day over several tasks and packs quiet
+    days together; each file is sorted by (day, order columns), so Parquet
+    row-group statistics let key filters skip within a day. Range partitioning
+    would give non-overlapping files but costs an extra pass over the input to
+    sample its bounds. Tables without days (the dimensions, which are small) are
+    range partitioned on the order columns, so files hold disjoint key ranges.
     """
     keys = ([date_col] if date_col else []) + list(order_by)
     if not keys:
         return df
+    if date_col:
+        return df.hint("rebalance", date_col).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
