@@ -113,7 +113,8 @@ def refresh_sales_partitions(
     holds one after. The new content of such a day is its stored rows of
     unaffected lines plus the rebuilt affected lines, so only the affected
     lines' bronze rows and the affected days are read. When a dimension changed
-    every day is rewritten. Days left empty are overwritten with nothing.
+    every day is rewritten. Days left empty (the NULL day too) are overwritten
+    with nothing.
     """
     keys = silver.TRANSACTION_KEY
     stored = spark.read.parquet(table_path)
@@ -161,7 +162,7 @@ def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, da
         .parquet(table_path)
     )
     present = {r[0] for r in content.select("transaction_date").distinct().collect()}
-    emptied = [d for d in dates if d not in present and d is not None]
+    emptied = [d for d in dates if d not in present]
     if not emptied:
         return
     view = "_larder_sales_partitions"
@@ -171,8 +172,9 @@ def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, da
         f"CAST(NULL AS {content.schema[c].dataType.simpleString()}) AS `{c}`" for c in value_columns
     )
     for d in emptied:
+        day = "NULL" if d is None else f"DATE'{d.isoformat()}'"
         spark.sql(
-            f"INSERT OVERWRITE TABLE {view} PARTITION (transaction_date = DATE'{d.isoformat()}') "
+            f"INSERT OVERWRITE TABLE {view} PARTITION (transaction_date = {day}) "
             f"SELECT {empty_select} FROM range(1) WHERE false"
         )
     spark.catalog.dropTempView(view)
