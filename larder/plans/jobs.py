@@ -266,6 +266,18 @@ def store_sales_density(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def supplier_margin_report(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, profit and margin per supplier."""
+    m = Models(spark, root)
+    return reports.supplier_margin_report(m.transactions, m.products)
+
+
+def store_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly store revenue against the median of stores of the same type and region."""
+    m = Models(spark, root)
+    return reports.store_peer_benchmark(m.transactions, m.stores_deduplicated)
+
+
 def scan_recent_sales(spark: SparkSession, root: str) -> DataFrame:
     """Last 30 days of the stored sales fact for stores S001 and S007.
 

@@ -390,3 +390,66 @@ def slow_moving_stock(inventory: DataFrame, idle_days: int = 90) -> DataFrame:
         .where((F.col("stock_on_hand") > 0) & ((days > idle_days) | days.isNull()))
         .select("store_id", "product_id", "stock_on_hand", "days_since_last_sale", days.isNull().alias("never_sold"))
     )
+
+
+# --------------------------------------------------------- supplier and peers
+
+
+def supplier_margin_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, profit and margin per supplier, counting each sale line once.
+
+    Read from silver lines joined to current products (not from the line fact,
+    whose rows a reloaded store would multiply). Lines of unknown products or
+    suppliers form the NULL supplier; lines with unknown cost add revenue but
+    no profit.
+    """
+    priced = lines.join(products.select("product_id", "supplier_id", "unit_cost"), "product_id", "left")
+    profit = (F.col("total_amount") - F.col("unit_cost") * F.col("quantity").cast("decimal(20,0)")).cast(
+        "decimal(38,2)"
+    )
+    agg = priced.groupBy("supplier_id").agg(
+        F.count_distinct("product_id").cast("long").alias("products_sold"),
+        _count_lines(),
+        F.sum("quantity").cast("long").alias("units"),
+        _sum_money("total_amount", "revenue"),
+        F.sum(profit).cast("decimal(38,2)").alias("profit"),
+        F.count_if(F.col("unit_cost").isNull()).cast("long").alias("lines_without_cost"),
+    )
+    return agg.withColumn("margin_pct", exact_ratio("profit", "revenue", times=100, digits=2))
+
+
+def store_peer_benchmark(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each store's monthly revenue against the median of its peers (same type and region).
+
+    Peers are the stores of the same type and region with sales in that month,
+    the store itself included. The median is exact: the mean of the one or two
+    middle revenues. Windows are per peer group and month, so each holds only
+    that group's stores.
+    """
+    monthly = (
+        lines.where(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("store_id", month_start("transaction_date").alias("month_start"))
+        .agg(_sum_money("total_amount", "revenue"))
+    )
+    joined = monthly.join(stores.select("store_id", "store_type", "region"), "store_id")
+    peers = Window.partitionBy("store_type", "region", "month_start")
+    ranked = joined.withColumns(
+        {"_rn": F.row_number().over(peers.orderBy("revenue", "store_id")), "_n": F.count(F.lit(1)).over(peers)}
+    )
+    middle = (F.col("_rn") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_rn") == F.floor(F.col("_n") / 2) + 1)
+    median = (
+        F.sum(F.when(middle, F.col("revenue"))).over(peers) / F.count(F.when(middle, F.lit(1))).over(peers)
+    ).cast("decimal(38,3)")
+    with_median = ranked.withColumn("peer_median", median)
+    return with_median.select(
+        "store_id",
+        "month_start",
+        "store_type",
+        "region",
+        "revenue",
+        F.col("_n").cast("long").alias("peer_stores"),
+        "peer_median",
+        exact_ratio(
+            F.col("revenue") - F.col("peer_median"), "peer_median", times=100, digits=2, num_scale=3, den_scale=3
+        ).alias("vs_peer_pct"),
+    )

@@ -38,7 +38,7 @@ def latest_transactions(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, TRANSACTION_KEY)
 
 
-def valid_sale(df: DataFrame) -> "F.Column":
+def valid_sale() -> "F.Column":
     """A line is valid with a transaction id, a non-negative total and a positive quantity."""
     return (
         F.col("transaction_id").isNotNull()
@@ -56,7 +56,7 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
     'unknown' (only when NULL, so '' stays ''); payment and channel are trimmed
     and lower-cased, currency trimmed and upper-cased.
     """
-    latest = latest_transactions(raw).where(valid_sale(raw))
+    latest = latest_transactions(raw).where(valid_sale())
     total = F.col("total_amount").cast("decimal(18,2)")
     return latest.select(
         "transaction_id",
