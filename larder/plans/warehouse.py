@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -42,9 +43,10 @@ def refresh_warehouse(
     """Rebuild silver and gold from bronze, then run and log the quality checks.
 
     Gold tables are written as one new version and committed together after
-    the last write succeeded. The daily aggregate is read from the stored line
-    fact (the one gold-to-gold edge). Returns this run's quality results, which
-    are also appended to the test history.
+    the last write succeeded; if any write fails, nothing is committed and
+    readers keep the previous version. The daily aggregate is read from the
+    stored line fact (the one gold-to-gold edge). Returns this run's quality
+    results, which are also appended to the test history.
     """
     views = publish_silver(raw, ctx)
     version = store.new_version()
@@ -55,22 +57,30 @@ def refresh_warehouse(
         columns[name] = df.columns
         return store.write(name, df, version, order_by, date_col)
 
-    # The deduplicated sale lines feed both the customer dimension and the line
-    # fact; keep them for this run instead of deduplicating bronze twice.
-    lines = views["stg_transactions"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
-        write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
-        write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
-        write("dim_date", gold.dim_date(spark))
-        sales = gold.fct_sales(lines, views["stg_products"], views["stg_stores"])
-        sales_path = write("fct_sales", sales)
-    finally:
-        lines.unpersist()
-    stored_sales = read_table(spark, sales_path, sales.columns)
-    write("fct_daily_sales", gold.fct_daily_sales(stored_sales, ctx.run_ts))
-    write("fct_inventory", gold.fct_inventory(views["stg_inventory"], ctx.run_ts))
-    store.commit(version, columns)
+    # Tables that do not read sale lines are independent Spark jobs: submit them
+    # alongside the line-based ones so the cluster is not idle between jobs.
+    independent = {
+        "dim_product": gold.dim_product(views["stg_products"], ctx.run_ts),
+        "dim_store": gold.dim_store(views["stg_stores"], ctx.run_ts),
+        "dim_date": gold.dim_date(spark),
+        "fct_inventory": gold.fct_inventory(views["stg_inventory"], ctx.run_ts),
+    }
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = [pool.submit(write, name, df) for name, df in independent.items()]
+        # The deduplicated sale lines feed both the customer dimension and the
+        # line fact; keep them for this run instead of deduplicating bronze twice.
+        lines = views["stg_transactions"].persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
+            sales = gold.fct_sales(lines, views["stg_products"], views["stg_stores"])
+            sales_path = write("fct_sales", sales)
+        finally:
+            lines.unpersist()
+        stored_sales = read_table(spark, sales_path, sales.columns)
+        write("fct_daily_sales", gold.fct_daily_sales(stored_sales, ctx.run_ts))
+        for job in pending:
+            job.result()
+    store.commit(version, {name: columns[name] for name in GOLD_TABLES})
 
     results = run_quality_suite(
         store.read("fct_sales"), store.read("dim_customer"), store.read("dim_product"), ctx.run_ts
