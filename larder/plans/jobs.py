@@ -553,6 +553,12 @@ def stream_hourly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     return pos.stream_hourly_store_revenue(spark, root, f"{base}/hourly", f"{base}/_checkpoint", POS_FILE)
 
 
+def stream_store_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the latest sale seen on the message stream and how far publishing lags it."""
+    base = new_run_dir(spark, "pos_freshness")
+    return pos.stream_store_freshness(spark, root, f"{base}/freshness", f"{base}/_checkpoint", POS_FILE)
+
+
 def silver_from_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current valid sale lines built from the streamed bronze."""
     streamed = stream_pos_events_to_bronze(spark, root)
