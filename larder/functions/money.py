@@ -50,8 +50,8 @@ def exact_ratio(
         d = d * F.lit(10 ** (-shift)).cast(T.DecimalType(38, 0))
     d_safe = F.when(d != 0, d)
     q = _integral_div(F.lit(2) * F.abs(n) + F.abs(d_safe), F.lit(2) * F.abs(d_safe))
-    signed = F.when((n < 0) != (d_safe < 0), -q).otherwise(q)
-    scaled = signed * F.lit(Decimal(1).scaleb(-digits))
+    sign = F.when((n < 0) != (d_safe < 0), F.lit(-1)).otherwise(F.lit(1))
+    scaled = q * sign * F.lit(Decimal(1).scaleb(-digits))
     return scaled.cast(T.DecimalType(precision, digits))
 
 
