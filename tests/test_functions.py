@@ -41,6 +41,7 @@ def test_trim_removes_unicode_white_space(spark):
 
 
 def test_title_case_breaks_words_after_punctuation_not_apostrophes(spark):
+    # made-up names and places for the test
     rows = [
         ("  mary-jane o'NEIL st.louis\t",),
         ("ÉLODIE d'arc",),
