@@ -126,13 +126,14 @@ def load_bronze(
     raw = stamp_lineage(read_landed(spark, path, fmt, schema), loaded_at, source)
     landed = raw.withColumn("_fits", fits_schema(raw.schema)).persist()
     try:
-        good = landed.where("_fits").select(*schema.fieldNames())
-        bad = landed.where(~F.col("_fits")).drop("_fits").withColumn("_batch_id", F.lit(bid))
-        good.write.mode("append").parquet(bronze.table(feed))
-        bad.write.mode("append").parquet(bronze.quarantine(feed))
+        # Counting first also fills the cache that both writes then read.
         counts = landed.agg(
             F.count(F.lit(1)).alias("rows_read"), F.count_if("_fits").alias("rows_appended")
         ).first()
+        landed.where("_fits").select(*schema.fieldNames()).write.mode("append").parquet(bronze.table(feed))
+        if counts["rows_read"] > counts["rows_appended"]:
+            bad = landed.where(~F.col("_fits")).drop("_fits").withColumn("_batch_id", F.lit(bid))
+            bad.write.mode("append").parquet(bronze.quarantine(feed))
     finally:
         landed.unpersist()
     result = {
