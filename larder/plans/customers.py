@@ -11,6 +11,7 @@ from larder.config import ensure_checkpoint_dir
 from larder.functions import exact_ratio, month_start, normalize_lower, normalize_title, normalize_upper, trim_text
 from larder.functions.text import blank_to_default
 from larder.operators import latest_per_key
+from larder.operators.neighbours import with_neighbours
 from larder.operators.ranking import rank_columns
 from larder.plans.gold import identified
 
@@ -109,8 +110,8 @@ def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
 
     Versions sharing an ingestion time are resolved by the same tie rule as the
     silver view; consecutive versions with equal cleaned values (NULL equal to
-    NULL) merge into one validity interval. Windows are per customer and hold
-    only that customer's versions.
+    NULL) merge into one validity interval. Previous and next versions are
+    found without a window per customer (see :func:`with_neighbours`).
     """
     versions = latest_per_key(
         raw_customers.where(F.col("customer_id").isNotNull()),
@@ -126,16 +127,20 @@ def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
         normalize_upper("country_code").alias("country_code"),
         normalize_lower(blank_to_default("loyalty_tier", "none")).alias("loyalty_tier"),
     )
-    by_time = Window.partitionBy("customer_id").orderBy("_ingested_at")
+    # Neighbouring versions come from range partitions, not one window per
+    # customer, so a customer with very many versions is spread over tasks.
+    versions_around = with_neighbours(cleaned, "customer_id", "_ingested_at", HISTORY_ATTRIBUTES)
+    same_customer = F.coalesce(F.col("_prev_customer_id") == F.col("customer_id"), F.lit(False))
     unchanged = reduce(
-        lambda acc, c: acc & F.col(c).eqNullSafe(F.lag(c).over(by_time)), HISTORY_ATTRIBUTES, F.lit(True)
+        lambda acc, c: acc & F.col(c).eqNullSafe(F.col(f"_prev_{c}")), HISTORY_ATTRIBUTES, same_customer
     )
-    first_version = F.lag("_ingested_at").over(by_time).isNull()
-    starts = cleaned.withColumn("_starts_run", first_version | ~unchanged).where("_starts_run")
-    history = starts.select(
+    starts = versions_around.where(~unchanged).select("customer_id", "_ingested_at", *HISTORY_ATTRIBUTES)
+    runs = with_neighbours(starts, "customer_id", "_ingested_at", [])
+    next_same = F.col("_next_customer_id") == F.col("customer_id")
+    history = runs.select(
         "customer_id",
         F.col("_ingested_at").alias("valid_from"),
-        F.lead("_ingested_at").over(by_time).alias("valid_to"),
+        F.when(next_same, F.col("_next__ingested_at")).alias("valid_to"),
         *HISTORY_ATTRIBUTES,
     )
     return history.select(

@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from larder.operators import consecutive_runs, fill_calendar, latest_per_key, profile_columns, trailing_sum
+from larder.operators.neighbours import with_neighbours
 from larder.operators.ranking import rank_below
 from tests.plan_text import plan_text
 
@@ -117,3 +118,19 @@ def test_no_python_evaluation_in_operator_plans(spark):
     df = spark.createDataFrame([("a", 1)], "k string, v long").withColumn("_ingested_at", F.current_timestamp())
     plan = plan_text(latest_per_key(df, ["k"]))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_neighbours_span_partitions_for_a_hot_key(spark):
+    rng = random.Random(21)
+    rows = [("hot", t, rng.randint(0, 3)) for t in range(300)]  # one key holds most rows
+    rows += [(f"k{i}", t, rng.randint(0, 3)) for i in range(12) for t in range(rng.randint(1, 9))]
+    rows += [(None, 5, 1)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    out = {(r["k"], r["t"]): r for r in with_neighbours(df, "k", "t", ["v"], partitions=8).collect()}
+    ordered = sorted(rows, key=lambda r: ((r[0] is not None), r[0] or "", r[1]))
+    for i, (k, t, v) in enumerate(ordered):
+        got = out[(k, t)]
+        prev = ordered[i - 1] if i > 0 else (None, None, None)
+        nxt = ordered[i + 1] if i + 1 < len(ordered) else (None, None, None)
+        assert (got["_prev_k"], got["_prev_t"], got["_prev_v"]) == prev, (k, t)
+        assert (got["_next_k"], got["_next_t"], got["_next_v"]) == nxt, (k, t)
