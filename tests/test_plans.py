@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from larder.config import new_run_dir
+from larder.operators.neighbours import with_neighbours
 from larder.plans import jobs, reports
 from larder.plans.reference_sql import BY_QUERY
 from larder.sources.sinks import publish_partitioned
@@ -54,3 +55,10 @@ def test_reports_read_only_the_columns_they_need(spark):
 def test_no_python_evaluation(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_folder("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_neighbour_windows_run_per_range_partition_not_per_key(spark):
+    df = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), ("b", 1, 3)], "k string, t int, v int")
+    plan = plan_text(with_neighbours(df, "k", "t", ["v"], partitions=2))
+    assert "hashpartitioning(_part" in plan
+    assert "hashpartitioning(k#" not in plan
