@@ -75,12 +75,13 @@ class DigestArray:
     """The mapped rule file: vectorised membership with confirmation by full string."""
 
     def __init__(self, path: str):
-        head = np.memmap(path, "<u8", "r")
-        n, k = int(head[0]), int(head[1])
+        whole = np.memmap(path, "u1", "r")
+        n, k = (int(x) for x in whole[:16].view("<u8"))
+        head = whole[: 8 * (2 + k + 2 * n)].view("<u8")
         self.path_lengths = [int(x) for x in head[2 : 2 + k]]
         self.digests = head[2 + k : 2 + k + n]
         self.ends = head[2 + k + n : 2 + k + 2 * n]
-        self.text = np.memmap(path, "u1", "r")[8 * (2 + k + 2 * n) :] if n else b""
+        self.text = whole[head.nbytes :]
 
     def find(self, keys: list[tuple[str, str]]) -> list[str | None]:
         """The verdict stored for each (host, path), or None."""
