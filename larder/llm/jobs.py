@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import shards, url_filter
+from larder.llm import decontaminate, shards, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -28,3 +28,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by the host and path rules."""
     return url_filter.judge_urls(spark, read_table(spark, folder, "pages"), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, for every document, the words that occur in ten-word windows of benchmark items."""
+    return decontaminate.contamination_report(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
