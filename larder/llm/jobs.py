@@ -6,9 +6,13 @@ The tables are ``documents`` (doc_id, text, lang, source), ``embeddings``, ``pag
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import decontaminate, shards, url_filter
+from larder.config import new_run_dir
+from larder.llm import decontaminate, shards, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -20,6 +24,11 @@ URL_RULES = (
 )
 
 
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    """The tokenizer file ``name`` of ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place all documents into eight shards that keep their rows when a ninth is added."""
     return shards.place_documents(read_table(spark, folder, "documents"))
@@ -35,3 +44,10 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contamination_report(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def write_token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into token-id files and list, from the files, where each document lies."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), path)
+    return token_files.read_token_files(spark, path)
