@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import new_run_dir
-from larder.llm import decontaminate, shards, token_files, url_filter
+from larder.llm import bpe, decontaminate, shards, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -51,3 +51,8 @@ def write_token_file(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), path)
     return token_files.read_token_files(spark, path)
+
+
+def encode_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document with the lower-casing word tokenizer."""
+    return bpe.encoding_digests(read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))
