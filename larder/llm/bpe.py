@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHORT = 64  # bytes of a word that still counts as short
 CACHED_WORDS = 400_000
@@ -198,7 +199,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     clash = [c for c in docs.columns if c.lower() in ("ids", "decoded")]
     docs = docs.drop(*clash)
-    schema = docs.drop("text").schema.add("ids", "array<int>").add("decoded", "string")
+    schema = docs.drop("text").schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
     return docs.mapInArrow(run, schema)
 
 
