@@ -14,11 +14,12 @@ that Spark can write to will do.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,35 @@ from pyspark.sql import functions as F
 
 from larder.llm.elias_fano import EliasFano
 from larder.llm.tables import freeze
+from larder.llm.words import hash_ranges
 
 MAGIC = b"TOK1"
 HEAD = struct.Struct("<4sQQQBQQQ")
 BLOCK_IDS = 4_000_000
-CACHED_PIECES = 400_000
+PLACES = 1 << 22  # pieces that an encoder can remember
 
-# A space between two visible characters always begins a new piece for byte-level encoders.
-PIECES = re.compile(r"(?<=\S)(?= \S)")
+# White space that byte-level encoders may join to a space beside it: ASCII bytes, and the
+# first bytes of characters among which there are other white spaces.
+SPACE = np.zeros(256, bool)
+SPACE[[*range(9, 14), *range(28, 33)]] = True
+SPACE_LEADS = np.zeros(256, bool)
+SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Places of spaces that always begin a new piece: those between two visible characters."""
+    at = np.flatnonzero(data == 32)
+    at = at[(at >= 3) & (at < len(data) - 1)]
+    beside = SPACE[data[at - 1]] | SPACE[data[at + 1]] | SPACE_LEADS[data[at + 1]]
+    return at[~(beside | SPACE_LEADS[data[at - 2]] | SPACE_LEADS[data[at - 3]])]
 
 
 class Encoder:
-    """Encodes whole texts piece by piece, remembering the ids of pieces seen before."""
+    """Encodes whole texts piece by piece, remembering the ids of pieces seen before.
+
+    The memory is a table in which two places are open to each piece; who comes first keeps a
+    place, as common pieces turn up early. Pieces without a place are encoded anew.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core it was given
@@ -47,28 +65,78 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed little-endian integers of ``width``."""
-        split = [PIECES.split(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list(set().union(*split))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.width).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-
-
-def pack_block(partition: int, number: int, doc_ids: list[int | None], tokens: list[bytes], width: str) -> bytes:
+        self.keys = np.zeros(PLACES, np.uint64)
+        self.where = np.zeros(PLACES, np.uint32)
+        self.sizes = np.zeros(PLACES, np.uint32)
+        self.pool = np.zeros(0, self.width)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(text) for text in texts])
+        borders = np.concatenate([[0], ends])
+        starts = np.unique(np.concatenate([borders[:-1][np.diff(borders) > 0], piece_starts(data)]))
+        if not len(starts):
+            return [np.zeros(0, self.width)] * len(texts)
+        stops = np.append(starts[1:], len(data))
+        keys = hash_ranges(data, starts, stops) | np.uint64(1)
+        first, second = self._places(keys)
+        place = np.where(self.keys[first] == keys, first, second)
+        where, sizes = self.where[place].astype(np.int64), self.sizes[place].astype(np.int64)
+
+        missing = np.flatnonzero(self.keys[place] != keys)
+        if len(missing):
+            _, once, which = np.unique(keys[missing], return_index=True, return_inverse=True)
+            one = missing[once]
+            ids = self._encode_pieces([data[a:b].tobytes().decode() for a, b in zip(starts[one], stops[one])])
+            lengths = np.array([len(i) for i in ids])
+            offsets = len(self.pool) + np.cumsum(lengths) - lengths
+            pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), self.width, lengths.sum())])
+            where[missing], sizes[missing] = offsets[which], lengths[which]
+        else:
+            pool, one = self.pool, missing
+
+        total = np.cumsum(sizes)
+        ids = pool[np.repeat(where - total + sizes, sizes) + np.arange(total[-1])]
+        if len(one):
+            self._remember(keys[one], where[one], sizes[one], pool)
+        bounds = np.concatenate([[0], total])[np.searchsorted(starts, borders)]
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (keys >> np.uint64(42)).astype(np.int64), (keys >> np.uint64(20)).astype(np.int64) & PLACES - 1
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _remember(self, keys: np.ndarray, where: np.ndarray, sizes: np.ndarray, pool: np.ndarray) -> None:
+        """Store the new pieces that find an empty place, and only their ids."""
+        first, second = self._places(keys)
+        place = np.where(self.keys[first] == 0, first, second)
+        _, once = np.unique(place, return_index=True)
+        once = once[self.keys[place[once]] == 0]
+        if len(once):
+            place, where, sizes = place[once], where[once], sizes[once]
+            total = np.cumsum(sizes)
+            ids = pool[np.repeat(where - total + sizes, sizes) + np.arange(total[-1])]
+            self.keys[place], self.sizes[place] = keys[once], sizes
+            self.where[place] = len(self.pool) + total - sizes
+            self.pool = np.concatenate([self.pool, ids])
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, which goes on from task to task with what it remembers."""
+    return Encoder(tokenizer_json)
+
+
+def pack_block(partition: int, number: int, doc_ids: list[int | None], tokens: list[np.ndarray]) -> bytes:
     """One block; documents without an id come first, the others in ascending id order."""
-    size = np.dtype(width).itemsize
     ids = EliasFano.encode(np.array([d for d in doc_ids if d is not None], np.int64)).to_bytes()
-    ends = EliasFano.encode(np.cumsum([len(t) // size for t in tokens], dtype=np.int64)).to_bytes()
-    body = b"".join(tokens)
-    head = HEAD.pack(MAGIC, partition, number, doc_ids.count(None), size, len(ids), len(ends), len(body))
-    return head + ids + ends + body
+    ends = EliasFano.encode(np.cumsum([len(t) for t in tokens], dtype=np.int64)).to_bytes()
+    body = np.concatenate(tokens)
+    head = HEAD.pack(MAGIC, partition, number, doc_ids.count(None), body.itemsize, len(ids), len(ends), body.nbytes)
+    return head + ids + ends + body.tobytes()
 
 
 def unpack_blocks(data: bytes) -> Iterator[tuple[int, int, list[int | None], np.ndarray, np.ndarray]]:
@@ -94,26 +162,26 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shipped.value)
-        end = np.array([end_id], encoder.width).tobytes()
+        encoder = worker_encoder(shipped.value)
+        end = np.array([end_id], encoder.width)
         partition, number, doc_ids, tokens, held = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), batch["text"]
-            for at in range(0, len(ids), 256):
-                for one in encoder.encode(texts[at : at + 256].to_pylist()):
-                    tokens.append(one + end)
-                    held += len(tokens[-1]) // len(end)
-                doc_ids += ids[at : at + 256]
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                for ids in encoder.encode(part["text"].to_pylist()):
+                    tokens.append(np.append(ids, end))
+                    held += len(ids) + 1
+                doc_ids += part["doc_id"].to_pylist()
                 if held >= BLOCK_IDS:
-                    yield pa.record_batch({"block": [pack_block(partition, number, doc_ids, tokens, encoder.width)]})
+                    yield pa.record_batch({"block": [pack_block(partition, number, doc_ids, tokens)]})
                     number, doc_ids, tokens, held = number + 1, [], [], 0
         if doc_ids:
-            yield pa.record_batch({"block": [pack_block(partition, number, doc_ids, tokens, encoder.width)]})
+            yield pa.record_batch({"block": [pack_block(partition, number, doc_ids, tokens)]})
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
     ordered = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
     blocks = ordered.mapInArrow(encode, "block binary")

@@ -32,6 +32,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range; ranges are ascending and do not overlap.
+
+    It is a polynomial hash, taken from differences of one running sum per group of ranges.
+    """
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(out):
+        origin = starts[at]
+        end = max(at + 1, int(np.searchsorted(ends, origin + GROUP_BYTES)))
+        first, last = starts[at:end] - origin, ends[at:end] - origin
+        powers = np.full(int(last[-1]) + 1, STEP)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        sums = np.zeros(len(powers), np.uint64)
+        np.cumsum((data[origin : origin + last[-1]] + np.uint64(1)) * powers[:-1], out=sums[1:])
+        back = np.full(len(powers), STEP_INVERSE)
+        back[0] = 1
+        np.cumprod(back, out=back)
+        out[at:end] = (sums[last] - sums[first]) * back[first]
+        at = end
+    return mix(out)
+
+
 class Words:
     """The words of several texts: byte ranges in ``data``, hashes, and where each text's words begin."""
 
@@ -44,27 +68,7 @@ class Words:
             edges = np.concatenate([[0], edges])
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(self.starts, self.text_starts)  # text i has words bounds[i]:bounds[i+1]
-        self.hashes = self._hash()
-
-    def _hash(self) -> np.ndarray:
-        """Polynomial hash of each word, from differences of one running sum per group of words."""
-        out = np.empty(len(self.starts), np.uint64)
-        at = 0
-        while at < len(out):
-            origin = self.starts[at]
-            end = max(at + 1, int(np.searchsorted(self.ends, origin + GROUP_BYTES)))
-            starts, ends = self.starts[at:end] - origin, self.ends[at:end] - origin
-            powers = np.full(int(ends[-1]) + 1, STEP)
-            powers[0] = 1
-            np.cumprod(powers, out=powers)
-            sums = np.zeros(len(powers), np.uint64)
-            np.cumsum((self.data[origin : origin + ends[-1]] + np.uint64(1)) * powers[:-1], out=sums[1:])
-            back = np.full(len(powers), STEP_INVERSE)
-            back[0] = 1
-            np.cumprod(back, out=back)
-            out[at:end] = (sums[ends] - sums[starts]) * back[starts]
-            at = end
-        return mix(out)
+        self.hashes = hash_ranges(self.data, self.starts, self.ends)
 
     def windows(self, n: int) -> np.ndarray:
         """Hash of the ``n`` consecutive words from each word on; the last n-1 places of a text hold nonsense."""
