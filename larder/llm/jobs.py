@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import new_run_dir
-from larder.llm import bpe, decontaminate, shards, token_files, url_filter
+from larder.llm import bpe, decontaminate, near_duplicates, shards, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -56,3 +56,8 @@ def write_token_file(spark: SparkSession, folder: str) -> DataFrame:
 def encode_words(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document with the lower-casing word tokenizer."""
     return bpe.encoding_digests(read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
