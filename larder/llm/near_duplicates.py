@@ -179,5 +179,5 @@ def _links(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
         .withColumn("part", F.struct(F.least("block", "other"), F.greatest("block", "other")))
         .join(sets, "class")
     )
-    rest = dealt.groupBy("key", "part").applyInPandas(_compare_bucket(similarity), "a bigint, b bigint")
+    rest = freeze(dealt.groupBy("key", "part").applyInPandas(_compare_bucket(similarity), "a bigint, b bigint"))
     return stars.union(rest)
