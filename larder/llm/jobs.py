@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import new_run_dir
-from larder.llm import bpe, decontaminate, near_duplicates, repeats, shards, token_files, url_filter
+from larder.llm import bpe, decontaminate, language, near_duplicates, repeats, shards, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -66,3 +66,8 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that a document shares with an earlier place."""
     return repeats.repeat_report(read_table(spark, folder, "documents"))
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from profiles learned on three quarters of them."""
+    return language.predict_languages(read_table(spark, folder, "documents"))
