@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import new_run_dir
-from larder.llm import bpe, decontaminate, language, near_duplicates, repeats, shards, token_files, url_filter
+from larder.llm import bpe, decontaminate, language, near_duplicates, neighbours, repeats, shards, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -71,3 +71,8 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language from profiles learned on three quarters of them."""
     return language.predict_languages(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, by greedy search in a neighbour graph."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"))
