@@ -33,7 +33,8 @@ from larder.llm.words import STEP, mix
 
 LENGTH = 100
 SEED_LENGTH = 32
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20  # text ranked at once; its ranks then fit the processor's cache
+SORT_BYTES = 16 << 20  # text whose pairs a task sorts before they are shuffled
 
 # What is known of a stretch of window starts.
 OPEN, RIVALLED, REPEATED, MARKER = 0, 1, 2, 3
@@ -128,6 +129,18 @@ def _merged_stretches(owner: np.ndarray, start: np.ndarray, n: np.ndarray) -> tu
     return owner[heads], start[heads], ends - start[heads]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal batches out in parts of about SORT_BYTES of text, one document at least."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SORT_BYTES)))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 ROWS = "key bigint, name bigint, doc bigint, tie bigint, start int, n int, state tinyint"
 
 
@@ -184,7 +197,7 @@ def _sample(length: int):
     """Stretches of windows with one representative, keyed by its rank and named by all their bytes."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = []
             for owners, offsets, texts in _groups(batch["text"].to_pylist(), length):
                 seeds, whole = texts.ranks(SEED_LENGTH, length)
@@ -207,7 +220,7 @@ def _expand(length: int):
     """Every window of the stretches with rivals, keyed by its own rank; settled stretches pass through."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             lists, raw = batch["stretches"], batch["text"]
             owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy())
             start, n, state = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))

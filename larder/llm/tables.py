@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +31,10 @@ def free_shuffles(spark: SparkSession) -> None:
     Spark deletes them once the driver's JVM has collected the plans they belong to, which may be
     long after a job that moves whole texts several times has filled the disks.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first pass lets go of holds on to more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
