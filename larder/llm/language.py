@@ -15,10 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.llm.tables import free_name
+
 PROFILE = 400
 # Labelled documents whose texts make up one language's profile, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 2000
 UNDETERMINED = "und"
+# Prose scores 0.45 and more in its own language, an unknown alphabet 0.
+LEAST_SCORE = 0.1
 
 
 GRAM_DDL = "language string, gram bigint, n bigint"
@@ -141,3 +145,18 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents in one of the languages that their own ``lang`` labels teach.
+
+    Those without a letter go, and those that resemble no language by at least ``least_score``. If
+    nothing is labelled there is nothing to judge by, and all documents with letters stay.
+    Columns stay as they are.
+    """
+    into, profiles = free_name(docs, "found"), learn_profiles(docs)
+    found = identify(docs, profiles, into)
+    if not profiles.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    sure = (F.col(into)["language"] != UNDETERMINED) & (F.col(into)["score"] >= least_score)
+    return found.where(sure).drop(into)

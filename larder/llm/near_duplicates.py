@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.sketches import BUCKETS, estimate, least_estimate, registers, shingle_sets
-from larder.llm.tables import freeze
+from larder.llm.tables import free_name, freeze
 from larder.llm.words import NOT_SPACE, in_groups, mix
 
 # 51 bands of five registers: two sets of similarity 0.75 miss each other once in a million.
@@ -125,6 +125,31 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     with A-Z in lower case. Documents without words, or with a NULL text, are groups of their own.
     A NULL doc_id is linked like any other, but names a group only where there is no other id.
     """
+    return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest doc_id, NULL being last.
+
+    Columns stay as they are. Of rows that repeat both id and text one stays.
+    """
+    key, n = free_name(docs, "text_key"), free_name(docs, "copies")
+    grouped = _grouped(docs, similarity)
+    chosen = grouped.where("first").select("doc_id", "text_key")
+    copies = grouped.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    same = [F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), F.col("l.text_key").eqNullSafe(F.col("r.text_key"))]
+    chosen = freeze(chosen.alias("l").join(copies.alias("r"), same).select("l.doc_id", "l.text_key", "r.copies"))
+    chosen = chosen.toDF("chosen_id", "chosen_key", n)
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    kept = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["chosen_id"]) & (keyed[key] == chosen["chosen_key"]))
+    kept = kept.drop("chosen_id", "chosen_key")
+    if not chosen.where(F.col(n) > 1).isEmpty():
+        kept = kept.where(F.col(n) == 1).union(kept.where(F.col(n) > 1).dropDuplicates(["doc_id", key]))
+    return kept.drop(key, n)
+
+
+def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
+    """Every document with its group, and in ``first`` whether it is the one that stands for the group."""
     sketched = freeze(_keyed(docs).mapInArrow(_sketch, SKETCH_DDL).withColumn("row", F.monotonically_increasing_id()))
     same = ["n_shingles", "set_a", "set_b"]
     groups = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("class"))
@@ -133,11 +158,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     links = _links(docs, classes, similarity)
     roots = connected_components(links).withColumnRenamed("node", "class")
-    rooted = members.select("doc_id", "n_shingles", "class").join(roots, "class", "left")
-    rooted = freeze(rooted.select("doc_id", "n_shingles", F.coalesce("root", "class").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    rooted = members.select("doc_id", "text_key", "n_shingles", "row", "class").join(roots, "class", "left")
+    rooted = freeze(rooted.withColumn("root", F.coalesce("root", "class")).drop("class"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    names = rooted.groupBy("root").agg(F.min(order).alias("least"))
     return rooted.join(names, "root").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        F.col("least.doc_id").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("least.doc_id")).alias("kept"),
+        (F.col("row") == F.col("least.row")).alias("first"),
     )
 
 

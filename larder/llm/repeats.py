@@ -340,3 +340,16 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with repeated passages cut from ``text``; a text may become empty, a NULL text stays NULL.
+
+    ``n_chars`` follows the text where the table has that column; other columns stay as they are.
+    """
+    into = free_name(docs, "cut")
+    cut = cut_repeats(docs, into, length, whole_characters=True)
+    cut = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col(into)["kept"].cast("string")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
