@@ -38,7 +38,7 @@ def exact_ratio(
 
     ``num`` and ``den`` are exact values (decimal or integer) with the given
     scales. The result is ``decimal(precision, digits)``, NULL when either input
-    is NULL or ``den`` is zero.
+    is NULL, ``den`` is zero or the ratio does not fit that type.
     """
     n = _units(_col(num), num_scale)
     d = _units(_col(den), den_scale)
@@ -52,7 +52,7 @@ def exact_ratio(
     q = _integral_div(F.lit(2) * F.abs(n) + F.abs(d_safe), F.lit(2) * F.abs(d_safe))
     sign = F.when((n < 0) != (d_safe < 0), F.lit(-1)).otherwise(F.lit(1))
     scaled = q * sign * F.lit(Decimal(1).scaleb(-digits))
-    return scaled.cast(T.DecimalType(precision, digits))
+    return scaled.try_cast(T.DecimalType(precision, digits))
 
 
 def _integral_div(a: Column, b: Column) -> Column:

@@ -36,8 +36,8 @@ def share_of_rows(cond: Column, digits: int = 1) -> Column:
 
 
 def mean_money(col: str, digits: int = 2, scale: int = 2) -> Column:
-    """Exact mean of a money column per row, rounded half away from zero."""
-    return exact_ratio(F.sum(col), F.count(F.lit(1)), times=1, digits=digits, num_scale=scale, den_scale=0)
+    """Exact mean of a money column's non-NULL values, rounded half away from zero."""
+    return exact_ratio(F.sum(col), F.count(col), times=1, digits=digits, num_scale=scale, den_scale=0)
 
 
 def ratio_of_sums(num: str, den: str, times: int = 100, digits: int = 2) -> Column:

@@ -172,6 +172,18 @@ def dim_store(stores: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFr
     )
 
 
+def sale_calendar(transactions: DataFrame) -> DataFrame:
+    """The calendar from 2020 to 2027, widened to whole years around every sale date.
+
+    Only the smallest and largest sale date reach the driver.
+    """
+    first, last = transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    start, end = dt.date(2020, 1, 1), dt.date(2027, 12, 31)
+    if first is not None:
+        start, end = min(start, dt.date(first.year, 1, 1)), max(end, dt.date(last.year, 12, 31))
+    return dim_date(transactions.sparkSession, start, end)
+
+
 def dim_date(
     spark: SparkSession,
     start: dt.date = dt.date(2020, 1, 1),

@@ -11,15 +11,15 @@ from pyspark.sql import types as T
 
 from larder.functions import trim_text
 
-# E-mail: one '@', a local part without spaces, and a dot-separated domain whose
-# last label has at least two letters.
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)*\.\p{L}{2,}$"
+# E-mail: one '@', something other than spaces before it, and a dot-separated domain
+# whose last label has at least two letters.
+EMAIL_PATTERN = r"^[^@]*[^\s@][^@]*@[^\s@.]+(\.[^\s@.]+)*\.\p{L}{2,}$"
 # Phone: what is left after removing spaces, dots, hyphens and parentheses is an
 # optional leading '+' and 7 to 15 digits.
 PHONE_SEPARATORS = r"[ .()\-]"
 PHONE_PATTERN = r"^\+?[0-9]{7,15}$"
 # Street address: 1 to 5 digits, a space, a word, and a street-type word.
-ADDRESS_START = r"^[0-9]{1,5} \w+"
+ADDRESS_START = r"^[0-9]{1,5} [\p{L}\p{N}]"
 STREET_WORDS = ("street", "road", "avenue", "lane", "way", "court", "row", "terrace", "drive")
 ADDRESS_WORD = r"(?i)\b(" + "|".join(STREET_WORDS) + r")\b"
 
@@ -129,25 +129,23 @@ def list_tags(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def pseudonym(c: "F.Column", label: str, secret: str = "") -> "F.Column":
-    """A stable pseudonym: ``label`` plus a SHA-256 digest spelled in letters g-v.
+HEX_DIGITS, OTHER_LETTERS = "0123456789abcdef", "ghijklmnopqrstuv"
+
+
+def pseudonym(c: "F.Column", secret: str = "") -> "F.Column":
+    """A stable pseudonym: a SHA-256 digest spelled in sixteen letters, or else in hexadecimal digits.
 
     Equal inputs give equal outputs on every run, different inputs different
-    outputs (up to SHA-256 collisions), and the digest alphabet keeps the
-    original text out of the result. NULL stays NULL. ``secret`` keys the
-    digest so pseudonyms cannot be recomputed from guessed values.
+    outputs (up to SHA-256 collisions). The digits are used for inputs made of nothing but
+    the sixteen letters, so no output contains its input. NULL stays NULL. ``secret``
+    keys the digest so pseudonyms cannot be recomputed from guessed values.
     """
     digest = F.sha2(F.concat(F.lit(secret), c), 256)
-    return F.when(c.isNotNull(), F.concat(F.lit(label + "_"), F.translate(digest, "0123456789abcdef", "ghijklmnopqrstuv")))
+    return F.when(c.rlike(f"^[{OTHER_LETTERS}]*$"), digest).otherwise(
+        F.translate(digest, HEX_DIGITS, OTHER_LETTERS)
+    )
 
 
 def mask_pii_customers(customers: DataFrame, secret: str = "") -> DataFrame:
     """The customer dimension with names and e-mails replaced by stable pseudonyms."""
-    masked = {
-        "first_name": pseudonym(F.col("first_name"), "first", secret),
-        "last_name": pseudonym(F.col("last_name"), "last", secret),
-        "email": F.when(
-            F.col("email").isNotNull(), F.concat(pseudonym(F.col("email"), "user", secret), F.lit("@masked.invalid"))
-        ),
-    }
-    return customers.withColumns(masked)
+    return customers.withColumns({name: pseudonym(F.col(name), secret) for name in ("first_name", "last_name", "email")})

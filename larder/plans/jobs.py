@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.config import RunContext, new_run_dir
+from larder.config import RunContext, new_run_dir, shared_root
 from larder.functions import exact_ratio
 from larder.plans import baskets, customers, gold, governance, inventory, quality, reports, silver, warehouse
 from larder.schemas import FEEDS
@@ -134,11 +134,17 @@ def stg_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _store_gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the warehouse's gold table ``name`` and return what was stored.
+
+    The table keeps its place from run to run, so that reports and
+    :func:`larder.sources.catalog.scan_table` find it by name.
+    """
     date_col, order_by = gold.LAYOUTS[name]
-    path = f"{new_run_dir(spark, name)}/{name}"
-    if date_col:
-        return publish_partitioned(df, path, date_col, order_by)
-    return publish_table(df, path, order_by)
+    store = TableStore(spark, f"{shared_root(spark)}/warehouse/gold")
+    version = store.new_version()
+    path = store.write(name, df, version, order_by, date_col)
+    store.commit(version, {name: df.columns})
+    return read_table(spark, path, df.columns)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -157,16 +163,8 @@ def dim_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the calendar: 2020-2027, widened to whole years around every sale date.
-
-    Only the feed's smallest and largest sale date reach the driver.
-    """
-    lo, hi = Feeds(spark, root).transactions.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    start, end = dt.date(2020, 1, 1), dt.date(2027, 12, 31)
-    if lo is not None:
-        start = min(start, dt.date(lo.year, 1, 1))
-        end = max(end, dt.date(hi.year, 12, 31))
-    return _store_gold(spark, "dim_date", gold.dim_date(spark, start, end))
+    """Build and store the calendar: 2020-2027, widened to whole years around every sale date."""
+    return _store_gold(spark, "dim_date", gold.sale_calendar(Feeds(spark, root).transactions))
 
 
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -362,8 +360,12 @@ def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_pii_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customer dimension with pseudonymised names and e-mails."""
-    return governance.mask_pii_customers(Models(spark, root).customer_dim)
+    """The customer dimension with pseudonymised names and e-mails.
+
+    Set ``spark.larder.pseudonym.secret``; without it anybody can recompute a guessed name's pseudonym.
+    """
+    secret = spark.conf.get("spark.larder.pseudonym.secret", "")
+    return governance.mask_pii_customers(Models(spark, root).customer_dim, secret)
 
 
 # ---------------------------------------------------------------- stock reports
@@ -530,13 +532,16 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------- streaming
 
-POS_FILE = "pos_events.parquet"
+
+def _messages(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    return pos.message_source(spark, table_path(root, "pos_events"))
 
 
 def stream_pos_events_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Stream the message log into a new bronze folder; returns the landed rows."""
     base = new_run_dir(spark, "pos_stream")
-    pos.stream_to_bronze(spark, root, f"{base}/bronze", f"{base}/quarantine", f"{base}/_checkpoints", POS_FILE)
+    folder, name = _messages(spark, root)
+    pos.stream_to_bronze(spark, folder, f"{base}/bronze", f"{base}/quarantine", f"{base}/_checkpoints", name)
     columns = ["log_offset", "message_id", *pos.SALE_LINE_COLUMNS, "_ingested_at", "_source_system"]
     return read_table(spark, f"{base}/bronze", columns)
 
@@ -544,19 +549,22 @@ def stream_pos_events_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, root: str) -> DataFrame:
     """Exactly-once view of the message stream."""
     base = new_run_dir(spark, "pos_dedup")
-    return pos.stream_dedup_messages(spark, root, f"{base}/messages", f"{base}/_checkpoint", POS_FILE)
+    folder, name = _messages(spark, root)
+    return pos.stream_dedup_messages(spark, folder, f"{base}/messages", f"{base}/_checkpoint", name)
 
 
 def stream_hourly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running revenue per store and sale hour from the message stream."""
     base = new_run_dir(spark, "pos_hourly")
-    return pos.stream_hourly_store_revenue(spark, root, f"{base}/hourly", f"{base}/_checkpoint", POS_FILE)
+    folder, name = _messages(spark, root)
+    return pos.stream_hourly_store_revenue(spark, folder, f"{base}/hourly", f"{base}/_checkpoint", name)
 
 
 def stream_store_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per store, the latest sale seen on the message stream and how far publishing lags it."""
     base = new_run_dir(spark, "pos_freshness")
-    return pos.stream_store_freshness(spark, root, f"{base}/freshness", f"{base}/_checkpoint", POS_FILE)
+    folder, name = _messages(spark, root)
+    return pos.stream_store_freshness(spark, folder, f"{base}/freshness", f"{base}/_checkpoint", name)
 
 
 def silver_from_stream(spark: SparkSession, root: str) -> DataFrame:

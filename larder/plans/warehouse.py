@@ -41,9 +41,9 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild silver and gold from bronze, then run and log the quality checks.
 
-    Gold tables are written as one new version and committed together after
-    the last write succeeded; if any write fails, nothing is committed and
-    readers keep the previous version. The daily aggregate is read from the
+    Gold tables are written as one new version, checked, and committed together;
+    if a write or the quality suite fails, nothing is committed and readers keep
+    the previous version. The daily aggregate is read from the
     stored line fact (the one gold-to-gold edge). Returns this run's quality
     results, which are also appended to the test history.
     """
@@ -67,17 +67,17 @@ def refresh_warehouse(
         lines.unpersist()
     write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
     write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
-    write("dim_date", gold.dim_date(spark))
+    write("dim_date", gold.sale_calendar(raw["raw_transactions"]))
     stored_sales = read_table(spark, sales_path, sales.columns)
     write("fct_daily_sales", gold.fct_daily_sales(stored_sales, ctx.run_ts))
     write("fct_inventory", gold.fct_inventory(views["stg_inventory"], ctx.run_ts))
-    store.commit(version, {name: columns[name] for name in GOLD_TABLES})
 
-    results = run_quality_suite(
-        store.read("fct_sales"), store.read("dim_customer"), store.read("dim_product"), ctx.run_ts
-    )
+    checked = [read_table(spark, store.version_path(t, version), columns[t]) for t in ("fct_sales", "dim_customer", "dim_product")]
+    suite = run_quality_suite(*checked, ctx.run_ts)
+    results = spark.createDataFrame(suite.collect(), suite.schema)  # one row for each check
+    store.commit(version, {name: columns[name] for name in GOLD_TABLES})
     append_rows(results, history_path)
-    return read_table(spark, history_path, RESULT_COLUMNS).where(F.col("run_ts") == F.lit(ctx.run_ts))
+    return results.select(*RESULT_COLUMNS)
 
 
 # ------------------------------------------------------------ incremental fact

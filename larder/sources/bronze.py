@@ -13,11 +13,13 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.schemas import FEEDS
+from larder.sources.sinks import is_missing, refresh_views
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -97,7 +99,9 @@ def stamp_lineage(df: DataFrame, loaded_at: dt.datetime | None, source: str | No
 def _loaded_batches(spark: SparkSession, bronze: Bronze) -> DataFrame | None:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(bronze.manifest)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 
@@ -145,6 +149,7 @@ def load_bronze(
     when = loaded_at or dt.datetime.now(tz=dt.timezone.utc)
     manifest_row = [(feed, bid, result["rows_read"], result["rows_appended"], result["rows_quarantined"], when)]
     spark.createDataFrame(manifest_row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(bronze.manifest)
+    refresh_views(spark)
     return result
 
 

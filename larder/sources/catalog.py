@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.sinks import TableStore
+
 LAYERS = ("bronze", "silver", "gold", "data_quality")
 
 
 def scan_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
-    """A table or view of a layer: the session view ``name`` if one is registered,
-    else the Parquet table ``<root>/<layer>/<name>``.
+    """A table or view of a layer by its name.
 
-    Silver models are views, gold tables and histories are stored, so callers
-    read both through one name-based entry point.
+    Silver models are session views. Tables of the other layers are stored under
+    ``<root>/<layer>``: the committed version where the layer keeps versions, else the
+    Parquet table ``<name>``. Without a ``root`` a view of that name is read.
     """
     if layer not in LAYERS:
         raise ValueError(f"layer must be one of {LAYERS}")
-    if spark.catalog.tableExists(name):
+    if (layer == "silver" or root is None) and spark.catalog.tableExists(name):
         return spark.table(name)
     if root is None:
         raise LookupError(f"no view named {name!r} and no warehouse root given for layer {layer!r}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
+    store = TableStore(spark, f"{root.rstrip('/')}/{layer}")
+    if store.current_version(name):
+        return store.read(name)
+    return spark.read.parquet(f"{store.root}/{name}")

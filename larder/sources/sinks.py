@@ -14,11 +14,24 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet; other failures must surface."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Make the session's views see files added to the tables beneath them."""
+    for table in spark.catalog.listTables():
+        if table.isTemporary:
+            spark.catalog.refreshTable(table.name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view that stores nothing; returns the view."""
     df.createOrReplaceTempView(name)
@@ -144,7 +157,9 @@ class TableStore:
         """The latest committed version of a table and its column order, if any."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         latest = (
             log.where(F.col("table_name") == name)
