@@ -69,6 +69,17 @@ class Models:
     def inventory(self) -> DataFrame:
         return self._get("stg_inventory", lambda: silver.stg_inventory(self.feeds.inventory))
 
+    @property
+    def latest_inventory(self) -> DataFrame:
+        """Silver stock of the latest snapshot date only."""
+        return self._get(
+            "latest_inventory", lambda: silver.stg_inventory(silver.latest_stock_day(self.feeds.inventory))
+        )
+
+    @property
+    def latest_inventory_fact(self) -> DataFrame:
+        return self._get("latest_inventory_fact", lambda: gold.fct_inventory(self.latest_inventory, self.ctx.run_ts))
+
     @property
     def sales(self) -> DataFrame:
         return self._get("fct_sales", lambda: gold.fct_sales(self.transactions, self.products, self.stores))
@@ -373,17 +384,17 @@ def mask_pii_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_health(spark: SparkSession, root: str) -> DataFrame:
     """Share of store-product pairs per stock status at the latest snapshot."""
-    return reports.inventory_health(Models(spark, root).inventory_fact)
+    return reports.inventory_health(Models(spark, root).latest_inventory_fact)
 
 
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Latest-snapshot pairs out of stock or below their reorder point."""
-    return reports.reorder_alerts(Models(spark, root).inventory_fact)
+    return reports.reorder_alerts(Models(spark, root).latest_inventory_fact)
 
 
 def slow_moving_stock(spark: SparkSession, root: str) -> DataFrame:
     """Latest-snapshot stock unsold for over ninety days or never sold."""
-    return reports.slow_moving_stock(Models(spark, root).inventory_fact)
+    return reports.slow_moving_stock(Models(spark, root).latest_inventory_fact)
 
 
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
@@ -394,13 +405,13 @@ def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
 def days_of_stock_cover(spark: SparkSession, root: str) -> DataFrame:
     """Days of stock left at the last four weeks' sales rate."""
     m = Models(spark, root)
-    return inventory.days_of_stock_cover(m.inventory, m.transactions)
+    return inventory.days_of_stock_cover(m.latest_inventory, m.transactions)
 
 
 def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Stock value per store at cost and list price at the latest snapshot."""
     m = Models(spark, root)
-    return inventory.inventory_valuation(m.inventory, m.products)
+    return inventory.inventory_valuation(m.latest_inventory, m.products)
 
 
 # ---------------------------------------------------------------- basket reports

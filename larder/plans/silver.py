@@ -192,3 +192,13 @@ def stg_inventory(raw: DataFrame) -> DataFrame:
         days_between("snapshot_date", "last_sold_date").alias("days_since_last_sale"),
         *LINEAGE,
     )
+
+
+def latest_stock_day(raw: DataFrame) -> DataFrame:
+    """The deliveries of the latest snapshot date that has a store and a product.
+
+    The date is part of a snapshot's key, so it can be found and filtered on before
+    deduplication; only one day is then deduplicated.
+    """
+    latest = require_keys(raw, ["store_id", "product_id"]).agg(F.max("snapshot_date")).scalar()
+    return raw.where(F.col("snapshot_date") == latest)
