@@ -31,7 +31,7 @@ def free_shuffles(spark: SparkSession) -> None:
     Spark deletes them once the driver's JVM has collected the plans they belong to, which may be
     long after a job that moves whole texts several times has filled the disks.
     """
-    spark.range(1).count()  # the scheduler holds on to its last job until the next one
+    spark.range(0, 100, 1, 100).count()  # the scheduler's threads hold on to their last tasks until they get others
     for _ in range(2):  # what the first pass lets go of holds on to more
         gc.collect()
         spark.sparkContext._jvm.System.gc()
