@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import exact_ratio, normalize_upper
@@ -96,3 +96,29 @@ def approx_basket_value_quantiles(lines: DataFrame, raw_stores: DataFrame, accur
         F.percentile_approx(F.col("basket_value").cast("double"), [0.5, 0.9], accuracy).alias("_q"),
     )
     return agg.select("region", "baskets", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def basket_channel_switching(lines: DataFrame) -> DataFrame:
+    """Customers whose main channel differs from that of the calendar month just before.
+
+    The main channel of a month is the one with most baskets, on a tie the first by name.
+    """
+    known = lines.where("customer_id <> '' AND transaction_date IS NOT NULL AND channel IS NOT NULL")
+    used = known.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month"), "channel").agg(
+        F.count_distinct("transaction_id").cast("long").alias("baskets")
+    )
+    main = used.groupBy("customer_id", "month").agg(
+        F.min(F.struct((-F.col("baskets")).alias("fewer"), "channel", "baskets")).alias("main")
+    )
+    months = Window.partitionBy("customer_id").orderBy("month")
+    paired = main.withColumns({"before": F.lag("main").over(months), "earlier": F.lag("month").over(months)})
+    return paired.where(
+        (F.add_months("earlier", 1) == F.col("month")) & (F.col("before.channel") != F.col("main.channel"))
+    ).select(
+        "customer_id",
+        "month",
+        F.col("before.channel").alias("from_channel"),
+        F.col("main.channel").alias("to_channel"),
+        F.col("before.baskets").alias("from_baskets"),
+        F.col("main.baskets").alias("to_baskets"),
+    )

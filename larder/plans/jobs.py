@@ -206,6 +206,12 @@ def revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_currency(Models(spark, root).sales)
 
 
+def consolidated_revenue_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per region in US dollars at each day's exchange rate."""
+    m = Models(spark, root)
+    return reports.consolidated_revenue_usd(m.sales, m.feeds.table("fx_rates"))
+
+
 def channel_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Revenue split across channels within each region."""
     return reports.channel_mix_by_region(Models(spark, root).sales)
@@ -422,6 +428,11 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return baskets.basket_size_distribution(Models(spark, root).transactions)
 
 
+def basket_channel_switching(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who moved to another main channel from one month to the next."""
+    return baskets.basket_channel_switching(Models(spark, root).transactions)
+
+
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Product pairs bought together, with support, confidence and lift."""
     return baskets.product_pair_affinity(Models(spark, root).transactions)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import exact_ratio, month_start, week_start
+from larder.functions import exact_ratio, month_start, normalize_upper, week_start
 from larder.operators import fill_calendar, trailing_sum
 
 
@@ -453,3 +453,40 @@ def store_peer_benchmark(lines: DataFrame, stores: DataFrame) -> DataFrame:
             F.col("revenue") - F.col("peer_median"), "peer_median", times=100, digits=2, num_scale=3, den_scale=3
         ).alias("vs_peer_pct"),
     )
+
+
+# ------------------------------------------------------------------ currencies
+
+
+def usable_rates(rates: DataFrame) -> DataFrame:
+    """One positive rate per day and currency: the latest delivery, on a tie the greatest rate."""
+    coded = rates.withColumn("currency_code", normalize_upper("currency_code"))
+    newest = F.max(F.struct("_ingested_at", "usd_rate"))  # a NULL rate is the smallest
+    return (
+        coded.groupBy("rate_date", "currency_code")
+        .agg(newest["usd_rate"].alias("usd_rate"))
+        .where("usd_rate > 0 AND rate_date IS NOT NULL AND currency_code IS NOT NULL")
+    )
+
+
+def consolidated_revenue_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Revenue in US dollars per month and store region, each sale at the last rate known on its day.
+
+    Sales are first added up per day, currency and region, and each rate is spread over the days
+    it holds for, so that the two meet in an equality join of small tables.
+    """
+    keys = ["transaction_date", "currency_code", "store_region"]
+    daily = sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    last = sales.agg(F.max("transaction_date")).scalar()
+    until = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
+    end = F.coalesce(F.date_sub(until, 1), F.greatest(last, F.col("rate_date")))
+    spread = usable_rates(rates).where("currency_code <> 'USD'").withColumn("end", end)
+    spread = spread.select("currency_code", "usd_rate", F.explode(F.sequence("rate_date", "end")).alias("transaction_date"))
+    rate = F.when(F.col("currency_code") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("usd_rate"))
+    rated = daily.join(spread, ["currency_code", "transaction_date"], "left").withColumn("rate", rate)
+    value = F.col("amount").cast("decimal(20,2)") * F.col("rate")
+    return rated.groupBy(F.trunc("transaction_date", "month").alias("month"), "store_region").agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("unconverted_lines"),
+        F.round(F.sum(value), 2).cast("decimal(38,2)").alias("revenue_usd"),
+    )

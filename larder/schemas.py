@@ -124,6 +124,10 @@ POS_EVENTS = T.StructType(
     ]
 )
 
+FX_RATES = _struct(
+    [("rate_date", T.DateType()), ("currency_code", T.StringType()), ("usd_rate", T.DecimalType(18, 8))]
+)
+
 # Feed name -> (table name, schema, version key). Stores have no version key:
 # every delivered store row is real input.
 FEEDS: dict[str, tuple[str, T.StructType, tuple[str, ...] | None]] = {
@@ -136,3 +140,4 @@ FEEDS: dict[str, tuple[str, T.StructType, tuple[str, ...] | None]] = {
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {table: schema for table, schema, _ in FEEDS.values()}
 TABLE_SCHEMAS["pos_events"] = POS_EVENTS
+TABLE_SCHEMAS["fx_rates"] = FX_RATES
