@@ -23,7 +23,7 @@ from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, table_path
 from larder.sources.sinks import TableStore, publish_partitioned, publish_table, publish_view, read_table
-from larder.streaming import pos
+from larder.streaming import customer_changes, pos
 
 # The reporting date and run instant the landed feeds are described against.
 CTX = RunContext()
@@ -593,3 +593,9 @@ def silver_from_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current valid sale lines built from the streamed bronze."""
     streamed = stream_pos_events_to_bronze(spark, root)
     return silver.stg_transactions(streamed.drop("log_offset", "message_id"))
+
+
+def apply_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The loyalty database's current customers, from the stream of its changes."""
+    folder, name = pos.message_source(spark, table_path(root, "customer_changes"))
+    return customer_changes.apply_customer_changes(spark, folder, name, new_run_dir(spark, "customer_changes"))

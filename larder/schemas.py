@@ -124,6 +124,30 @@ POS_EVENTS = T.StructType(
     ]
 )
 
+CUSTOMER_CHANGES = _struct(
+    [
+        ("change_offset", T.LongType()),
+        ("commit_seq", T.LongType()),
+        ("committed_at", T.TimestampType()),
+        ("op", T.StringType()),
+        ("customer_id", T.StringType()),
+        (
+            "after",
+            _struct(
+                [
+                    ("email", T.StringType()),
+                    ("city", T.StringType()),
+                    ("country_code", T.StringType()),
+                    ("loyalty_tier", T.StringType()),
+                    ("marketing_opt_in", T.BooleanType()),
+                ],
+                lineage=False,
+            ),
+        ),
+    ],
+    lineage=False,
+)
+
 FX_RATES = _struct(
     [("rate_date", T.DateType()), ("currency_code", T.StringType()), ("usd_rate", T.DecimalType(18, 8))]
 )

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RAW_TABLES = ("raw_transactions", "raw_customers", "raw_products", "raw_stores", "raw_inventory", "pos_events", "fx_rates")
+RAW_TABLES = (
+    "raw_transactions", "raw_customers", "raw_products", "raw_stores", "raw_inventory", "pos_events", "fx_rates", "customer_changes",
+)
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
