@@ -93,7 +93,8 @@ def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     chance = (F.xxhash64("doc_id", "lang").bitwiseAND(0xFFFFFF) / float(1 << 24)) * F.col("size")
-    picked = labelled.join(sizes, "lang").where(chance < documents).select("lang", "text")
+    # One row for each language is broadcast; otherwise all texts would move to a task for each language.
+    picked = labelled.join(F.broadcast(sizes), "lang").where(chance < documents).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
