@@ -3,7 +3,8 @@
 Every vector starts with the nearest ones from a few random cells of the space. NN-descent then
 improves all lists at once: a neighbour of a neighbour is likely a neighbour, so each vector is
 sent to the vectors on its list, where those that meet are compared with each other. A search
-starts from a few entry vectors and keeps moving to the neighbours of the nearest ones found.
+is for a vector of the graph. It starts there and at a few entry vectors, and keeps moving to the
+neighbours of the nearest ones found.
 
 Distances are Euclidean. The graph is built on half-precision copies; search results are measured
 on the original vectors in double precision.
@@ -26,7 +27,7 @@ CELL = 1024  # vectors in a cell, about; larger cells are split at random
 CELLS_EACH = 8  # cells that each vector is put into, by different random planes
 MEETING = 60  # vectors that meet at one vector in one round, picked at random
 ROUNDS = 3
-ENTRIES = 64  # vectors at which every search starts
+ENTRIES = 64  # vectors at which every search starts, besides its own
 BEAM = 500  # nearest vectors that a search keeps
 STRIDE = 128  # of these, how many are followed at once
 
@@ -156,7 +157,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """Follow the graph from the entry vectors towards every query (``query``, ``sought``: packed doubles).
+    """Follow the graph towards every query (``query``: its node in the graph, ``sought``: packed doubles).
+
+    A search starts at the query's own node as well as at the entry vectors: vectors in a group of their own
+    list only each other, so no path from outside leads to them.
 
     Returns the ``beam`` nearest points found for each query: query, node and score. A search ends
     when the lists of all these have been followed.
@@ -169,7 +173,8 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
         return rows.mapInArrow(_measure, "query bigint, node bigint, score double").withColumn("open", F.lit(True))
 
     entries = [row["node"] for row in exact.select("node").orderBy(F.xxhash64("node")).limit(ENTRIES).collect()]
-    starts = queries.select("query", F.explode(F.lit(entries).cast("array<bigint>")).alias("node"))
+    first = F.array_union(F.array("query"), F.lit(entries).cast("array<bigint>"))
+    starts = queries.select("query", F.explode(first).alias("node"))
     held = freeze(measured(starts))
     while not held.where("open").isEmpty():
         turn = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("open"), "score", "node"))

@@ -78,3 +78,21 @@ def test_preference_pairs_share_their_prompt(spark):
     assert found[1].prompt == "<|user|>\nTwo and two?<|end|>\n" and found[3].rejected == ""
     for row, side, words in ((found[1], "chosen", "Four."), (found[1], "rejected", "Five."), (found[4], "rejected", "Five.")):
         assert [row[side][s.start : s.end] for s in row[f"{side}_trained"]] == [f"{words}<|end|>"]
+
+
+def recall(spark, vectors: np.ndarray) -> float:
+    """The share of the ten nearest vectors that are found, for every hundredth vector."""
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(df).toPandas()
+    right = []
+    for query in range(0, len(vectors), 100):
+        apart = np.delete(np.linalg.norm(vectors - vectors[query], axis=1), query)
+        scores = found.loc[found["query_id"] == query, "score"]
+        right.append((scores <= np.sort(apart)[9] * (1 + 1e-9)).sum() / 10)
+    return float(np.mean(right))
+
+
+def test_neighbours_within_separate_groups_are_found(spark):
+    rng = np.random.default_rng(4)
+    centres = np.repeat(rng.normal(size=(100, 16)), 30, axis=0)
+    assert recall(spark, rng.permutation(centres + 0.01 * rng.normal(size=centres.shape))) > 0.99
