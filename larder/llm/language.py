@@ -21,7 +21,9 @@ PROFILE = 400
 # Labelled documents whose texts make up one language's profile, chosen by a hash of the id.
 TRAINING_DOCUMENTS = 2000
 UNDETERMINED = "und"
-# Prose scores 0.45 and more in its own language, an unknown alphabet 0.
+# A text must score this share of what is usual in its language. Related languages reach about half.
+LEAST_SHARE = 0.55
+# The least score in a language with too few labelled documents to tell what is usual. An unknown alphabet scores 0.
 LEAST_SCORE = 0.1
 
 
@@ -84,17 +86,23 @@ class Profiles:
         return self.languages[best], 1 - float(apart[best]) / (PROFILE * len(own))
 
 
-def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Profiles:
-    """Count n-grams over about ``documents`` texts of each ``lang`` and keep each language's most frequent ones.
+def _pick(labelled: DataFrame, documents: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``documents`` rows of each language that have both.
 
-    Rows without a text or a language teach nothing. The texts are picked by a hash of the row, so
-    every part of the table has the same chance.
+    They are picked by a hash of the row, so every part of the table has the same chance.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     chance = (F.xxhash64("doc_id", "lang").bitwiseAND(0xFFFFFF) / float(1 << 24)) * F.col("size")
     # One row for each language is broadcast; otherwise all texts would move to a task for each language.
-    picked = labelled.join(F.broadcast(sizes), "lang").where(chance < documents).select("lang", "text")
+    return labelled.join(F.broadcast(sizes), "lang").where(chance < documents).select("lang", "text")
+
+
+def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Profiles:
+    """Count n-grams over about ``documents`` texts of each ``lang`` and keep each language's most frequent ones.
+
+    Rows without a text or a language teach nothing.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +115,7 @@ def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
                     {"language": pa.array([language] * len(values)), "gram": values.astype(np.int64), "n": totals}
                 )
 
-    totals = picked.mapInArrow(count, GRAM_DDL).groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    totals = _pick(labelled, documents).mapInArrow(count, GRAM_DDL).groupBy("language", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     top = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROFILE)
     profiles: dict[str, list[int]] = {}
@@ -148,16 +156,29 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def least_scores(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> dict[str, float]:
+    """The score that a text needs in each language, from labelled documents that taught nothing.
+
+    It is LEAST_SHARE of their median score, or less where more than one in a hundred of them would miss that.
+    """
+    profiles = learn_profiles(labelled.where(~held_out()), documents)
+    found = identify(_pick(labelled.where(held_out()), documents), profiles, "found").where("found.language = lang")
+    usual = found.groupBy("lang").agg(F.percentile_approx("found.score", [0.01, 0.5]).alias("score"))
+    return {row["lang"]: min(row["score"][0], LEAST_SHARE * row["score"][1]) for row in usual.collect()}
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents in one of the languages that their own ``lang`` labels teach.
 
-    Those without a letter go, and those that resemble no language by at least ``least_score``. If
-    nothing is labelled there is nothing to judge by, and all documents with letters stay.
-    Columns stay as they are.
+    Those without a letter go, and those that resemble no language as much as its labelled documents
+    do. Short texts have few n-grams to go by, so less is asked of them. If nothing is labelled there is
+    nothing to judge by, and all documents with letters stay. Columns stay as they are.
     """
     into, profiles = free_name(docs, "found"), learn_profiles(docs)
-    found = identify(docs, profiles, into)
     if not profiles.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    sure = (F.col(into)["language"] != UNDETERMINED) & (F.col(into)["score"] >= least_score)
-    return found.where(sure).drop(into)
+    least = least_scores(docs)
+    needed = F.create_map(*(F.lit(x) for name in profiles.languages for x in (name, least.get(name, LEAST_SCORE))))
+    length = F.length("text")
+    found = identify(docs, profiles, into)
+    return found.where(F.col(into)["score"] >= needed[F.col(into)["language"]] * length / (length + 8)).drop(into)

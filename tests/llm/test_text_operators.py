@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -169,3 +171,22 @@ def test_languages_of_held_out_documents(spark, none):
     assert [r[0] for r in language.identify(odd, profiles, "x").orderBy("doc_id").select("x.language").collect()][:3] == ["und"] * 3
     assert language.predict_languages(none).count() == 0
     assert language.keep_identified(docs).count() == docs.count()
+
+
+def test_only_texts_in_the_languages_of_the_labels_stay(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    rng = random.Random(2)
+    go = [  # Italian, Polish and Finnish, which no label names, and letter noise made up for the test
+        "Questa mattina siamo andati al mercato per comprare il pane e la frutta, poi abbiamo camminato lungo il fiume "
+        "con i nostri amici e abbiamo parlato della scuola, del lavoro e di quello che faremo durante le vacanze.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)),
+        base64.b64encode(rng.randbytes(300)).decode(),
+        "Все люди рождаются свободными.",
+        "12 ?!",
+    ]
+    stay = ["That it.", "Von.", "Des enberge die enver.", "Pachque çaneux et.", "We walked home along the river with our friends."]
+    added = spark.createDataFrame([(-i, text) for i, text in enumerate(go + stay, 1)], "doc_id bigint, text string")
+    kept = language.keep_identified(docs.unionByName(added, allowMissingColumns=True)).where("doc_id < 0")
+    assert {r.text for r in kept.collect()} == set(stay)
