@@ -6,8 +6,8 @@ sent to the vectors on its list, where those that meet are compared with each ot
 is for a vector of the graph. It starts there and at a few entry vectors, and keeps moving to the
 neighbours of the nearest ones found.
 
-Distances are Euclidean. The graph is built on half-precision copies; search results are measured
-on the original vectors in double precision.
+Distances are Euclidean. The graph is built on single-precision copies, each scaled by itself; search
+results are measured on the original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -41,30 +41,40 @@ def usable(vector: Column) -> Column:
 def pack_points(vectors: DataFrame) -> DataFrame:
     """Number the usable rows of ``vectors`` (vec_id, embedding) and pack them for numpy.
 
-    Returns ``node``, ``vec_id``, ``exact`` (little-endian doubles) and ``rough`` (half precision, scaled so that
-    the largest component is 1). All vectors must be of one length; if some are not, those of the most
+    Returns ``node``, ``vec_id``, ``exact`` (little-endian doubles) and ``rough`` (see :func:`_shrink`). All vectors must be of one length; if some are not, those of the most
     frequent length take part.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(usable(F.col("v")))
     rows = freeze(rows.withColumn("node", F.monotonically_increasing_id()))
-    lengths = rows.groupBy(F.size("v").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.max(F.array_max(F.transform("v", F.abs))).alias("most"))
+    lengths = rows.groupBy(F.size("v").alias("length")).agg(F.count(F.lit(1)).alias("n"))
     common = lengths.orderBy(F.desc("n"), "length").first()
-    length, most = (common["length"], common["most"]) if common else (0, 1.0)
+    length = common["length"] if common else 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             exact = batch["v"].flatten().to_numpy().reshape(batch.num_rows, -1).astype("<f8")
-            rough = (exact / most).astype("<f2")
-            packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (exact, rough)]
+            packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (exact, _shrink(exact))]
             yield pa.RecordBatch.from_arrays([batch["node"], batch["vec_id"], *packed], names=["node", "vec_id", "exact", "rough"])
 
     packed = rows.where(F.size("v") == length).select("node", F.col("vec_id").cast("long").alias("vec_id"), "v")
     return freeze(packed.mapInArrow(pack, "node bigint, vec_id bigint, exact binary, rough binary"))
 
 
+def _shrink(exact: np.ndarray) -> np.ndarray:
+    """Single-precision copies, each led by the power of two that it is divided by, so that no vector's size affects another."""
+    powers = np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1]
+    return np.hstack([powers, np.ldexp(exact, -powers)]).astype("<f4")
+
+
 def _matrix(column: pa.Array | pd.Series, kind: str) -> np.ndarray:
     packed = column.to_pylist() if isinstance(column, pa.Array) else list(column)
-    return np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1).astype(np.float64 if kind == "<f8" else np.float32)
+    return np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1).astype(np.float64)
+
+
+def _rough(column: pa.Array | pd.Series) -> np.ndarray:
+    """The vectors that :func:`_shrink` packed, at their own size."""
+    packed = _matrix(column, "<f4")
+    return np.ldexp(packed[:, 1:], packed[:, :1].astype(np.int32))
 
 
 def _squared_distances(x: np.ndarray) -> np.ndarray:
@@ -75,7 +85,7 @@ def _squared_distances(x: np.ndarray) -> np.ndarray:
     return apart
 
 
-FOUND_DDL = "node bigint, id bigint, distance float"
+FOUND_DDL = "node bigint, id bigint, distance double"
 
 
 def _first_lists(points: DataFrame, degree: int) -> DataFrame:
@@ -84,7 +94,7 @@ def _first_lists(points: DataFrame, degree: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch["rough"], "<f2")
+            x = _rough(batch["rough"])
             for table in range(CELLS_EACH):
                 planes = np.random.default_rng(table).normal(size=(x.shape[1], bits))
                 cells = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
@@ -94,7 +104,7 @@ def _first_lists(points: DataFrame, degree: int) -> DataFrame:
                 )
 
     def nearest(rows: pd.DataFrame) -> pd.DataFrame:
-        apart, nodes = _squared_distances(_matrix(rows["rough"], "<f2")), rows["node"].to_numpy()
+        apart, nodes = _squared_distances(_rough(rows["rough"])), rows["node"].to_numpy()
         k = min(degree, len(rows) - 1)
         near = np.argpartition(apart, max(k - 1, 0), axis=1)[:, :k]
         return pd.DataFrame(
@@ -118,11 +128,11 @@ def _lists(found: DataFrame, degree: int) -> DataFrame:
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare all vectors that meet at a node, and keep what improves one of their lists."""
     for batch in batches:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for guests in batch["guests"]:
             flat = guests.values
             nodes, worst = flat.field("node").to_numpy(), flat.field("worst").to_numpy()
-            apart = _squared_distances(_matrix(flat.field("rough"), "<f2"))
+            apart = _squared_distances(_rough(flat.field("rough")))
             one, other = np.nonzero(apart < worst[:, None])
             found.append((nodes[one], nodes[other], apart[one, other]))
         columns = (np.concatenate(column) for column in zip(*found))
@@ -135,7 +145,7 @@ def build_graph(points: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -
     for turn in range(rounds):
         free_shuffles(points.sparkSession)
         full = F.when(F.size("near") == degree, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
-        known = graph.join(points.select("node", "rough"), "node").withColumn("worst", full.cast("float"))
+        known = graph.join(points.select("node", "rough"), "node").withColumn("worst", full.cast("double"))
         visits = known.select(F.explode(F.concat("near.id", F.array("node"))).alias("host"), "node", "rough", "worst")
         lot = Window.partitionBy("host").orderBy(F.xxhash64("node", "host", F.lit(turn)))
         visits = visits.withColumn("lot", F.row_number().over(lot)).where(F.col("lot") <= MEETING)

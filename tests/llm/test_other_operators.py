@@ -96,3 +96,9 @@ def test_neighbours_within_separate_groups_are_found(spark):
     rng = np.random.default_rng(4)
     centres = np.repeat(rng.normal(size=(100, 16)), 30, axis=0)
     assert recall(spark, rng.permutation(centres + 0.01 * rng.normal(size=centres.shape))) > 0.99
+
+
+def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 16))
+    vectors[1, 2] = 1e30
+    assert recall(spark, vectors) > 0.99
