@@ -25,7 +25,7 @@ from larder.llm.tables import free_shuffles, freeze
 DEGREE = 24  # neighbours on each list
 CELL = 1024  # vectors in a cell, about; larger cells are split at random
 CELLS_EACH = 8  # cells that each vector is put into, by different random planes
-MEETING = 60  # vectors that meet at one vector in one round, picked at random
+MEETING = 60  # vectors that meet at once, about; where more come, they are dealt into random groups
 ROUNDS = 3
 ENTRIES = 64  # vectors at which every search starts, besides its own
 BEAM = 500  # nearest vectors that a search keeps
@@ -139,17 +139,24 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "id", "distance"])
 
 
+def _deal(visits: DataFrame, turn: int) -> DataFrame:
+    """Add ``part``, the group in which a visitor meets others at its host: all visitors take part, about MEETING at a time."""
+    crowds = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / MEETING).alias("parts")).where("parts > 1")
+    lot = F.pmod(F.xxhash64("node", "host", F.lit(turn)), F.coalesce("parts", F.lit(1)))
+    return visits.join(crowds, "host", "left").withColumn("part", lot).drop("parts")
+
+
 def build_graph(points: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
     """The neighbour graph of packed points: ``node`` and ``near``, its list of (distance, id)."""
     graph = _lists(_first_lists(points, degree), degree)
     for turn in range(rounds):
         free_shuffles(points.sparkSession)
         full = F.when(F.size("near") == degree, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
-        known = graph.join(points.select("node", "rough"), "node").withColumn("worst", full.cast("double"))
-        visits = known.select(F.explode(F.concat("near.id", F.array("node"))).alias("host"), "node", "rough", "worst")
-        lot = Window.partitionBy("host").orderBy(F.xxhash64("node", "host", F.lit(turn)))
-        visits = visits.withColumn("lot", F.row_number().over(lot)).where(F.col("lot") <= MEETING)
-        guests = visits.groupBy("host").agg(F.collect_list(F.struct("node", "rough", "worst")).alias("guests"))
+        known = graph.withColumn("worst", full.cast("double"))
+        visits = _deal(known.select("node", "worst", F.explode(F.concat("near.id", F.array("node"))).alias("host")), turn)
+        # Dealt by host and group, so that a crowded host's groups meet in different tasks.
+        met = visits.join(points.select("node", "rough"), "node").repartition("host", "part")
+        guests = met.groupBy("host", "part").agg(F.collect_list(F.struct("node", "rough", "worst")).alias("guests"))
         better = guests.select("guests").mapInArrow(_meet, FOUND_DDL)
         old = graph.select("node", F.explode("near").alias("one")).select("node", "one.id", "one.distance")
         graph = _lists(better.union(old), degree)

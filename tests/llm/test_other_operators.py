@@ -102,3 +102,10 @@ def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
     vectors = np.random.default_rng(5).normal(size=(3000, 16))
     vectors[1, 2] = 1e30
     assert recall(spark, vectors) > 0.99
+
+
+def test_every_visitor_of_a_crowded_vector_meets_others(spark):
+    visits = spark.range(1000).selectExpr("id AS node", "0D AS worst", "if(id < 900, 7, id) AS host")
+    groups = neighbours._deal(visits, 0).groupBy("host", "part").count().collect()
+    assert sum(r["count"] for r in groups) == 1000 and len(groups) == 15 + 100
+    assert max(r["count"] for r in groups) < 2 * neighbours.MEETING
