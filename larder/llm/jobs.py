@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import new_run_dir
-from larder.llm import bpe, decontaminate, language, near_duplicates, neighbours, repeats, shards, token_files, url_filter
+from larder.llm import bpe, decontaminate, language, near_duplicates, neighbours, repeats, shards, simhash, token_files, url_filter
 from larder.llm.tables import read_table
 
 # Hosts and paths that the crawl may and may not use; the longest fitting rule decides.
@@ -76,3 +76,8 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, by greedy search in a neighbour graph."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def group_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.group_by_fingerprint(read_table(spark, folder, "documents"))
