@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.llm.tables import free_name
+
 SHORT = 64  # bytes of a word that still counts as short
 CACHED_WORDS = 400_000
 NO_MERGE = np.int32(np.iinfo(np.int32).max)
@@ -179,7 +181,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Encode every document's ``text`` and decode it again.
 
     Returns all columns of ``docs`` except ``text``, with ``ids`` (array of int) and ``decoded``
-    added. A NULL or empty text has no ids and decodes to an empty string.
+    added; where ``docs`` has a column of that name, the new one ends in an underscore. A NULL or empty text has no ids and decodes to an empty string.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -194,12 +196,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 rest = part.drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [*rest.columns, lists, pa.array(map(coder.decode, ids), pa.large_string()).cast(pa.string())],
-                    names=[*rest.schema.names, "ids", "decoded"],
+                    names=[*rest.schema.names, *added],
                 )
 
-    clash = [c for c in docs.columns if c.lower() in ("ids", "decoded")]
-    docs = docs.drop(*clash)
-    schema = docs.drop("text").schema.add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+    added = [free_name(docs, name) for name in ("ids", "decoded")]
+    schema = docs.drop("text").schema.add(added[0], T.ArrayType(T.IntegerType())).add(added[1], T.StringType())
     return docs.mapInArrow(run, schema)
 
 

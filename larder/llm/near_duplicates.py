@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.sketches import BUCKETS, estimate, least_estimate, registers, shingle_sets
-from larder.llm.tables import free_name, free_shuffles, freeze
+from larder.llm.tables import free_name, freeze
 from larder.llm.words import NOT_SPACE, in_groups, mix
 
 # 51 bands of five registers: two sets of similarity 0.75 miss each other once in a million.
@@ -133,16 +133,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     Columns stay as they are. Of rows that repeat both id and text one stays.
     """
-    key, n = free_name(docs, "text_key"), free_name(docs, "copies")
+    key, n, chosen_id, chosen_key = (free_name(docs, name) for name in ("text_key", "copies", "chosen_id", "chosen_key"))
     grouped = _grouped(docs, similarity)
     chosen = grouped.where("first").select("doc_id", "text_key")
     copies = grouped.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
     same = [F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")), F.col("l.text_key").eqNullSafe(F.col("r.text_key"))]
     chosen = freeze(chosen.alias("l").join(copies.alias("r"), same).select("l.doc_id", "l.text_key", "r.copies"))
-    chosen = chosen.toDF("chosen_id", "chosen_key", n)
+    chosen = chosen.toDF(chosen_id, chosen_key, n)
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    kept = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["chosen_id"]) & (keyed[key] == chosen["chosen_key"]))
-    kept = kept.drop("chosen_id", "chosen_key")
+    kept = keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen[chosen_id]) & (keyed[key] == chosen[chosen_key]))
+    kept = kept.drop(chosen_id, chosen_key)
     if not chosen.where(F.col(n) > 1).isEmpty():
         kept = kept.where(F.col(n) == 1).union(kept.where(F.col(n) > 1).dropDuplicates(["doc_id", key]))
     return kept.drop(key, n)
@@ -156,9 +156,7 @@ def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
     members = sketched.join(groups, same, "left").withColumn("class", F.coalesce("class", "row"))
     classes = freeze(members.where("row = class AND n_shingles > 0").select("class", "doc_id", "text_key", "sketch"))
 
-    free_shuffles(docs.sparkSession)
     links = _links(docs, classes, similarity)
-    free_shuffles(docs.sparkSession)
     roots = connected_components(links).withColumnRenamed("node", "class")
     rooted = members.select("doc_id", "text_key", "n_shingles", "row", "class").join(roots, "class", "left")
     rooted = freeze(rooted.withColumn("root", F.coalesce("root", "class")).drop("class"))
@@ -183,7 +181,6 @@ def _links(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     banded = classes.select("class", F.explode(F.array(*bands)).alias("at")).select("class", "at.band", "at.key")
     shared = banded.groupBy("key").agg(F.min("class").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = freeze(banded.join(shared, "key"))
-    free_shuffles(docs.sparkSession)
 
     wanted = classes.join(shared.select("class").distinct(), "class")
     found = _keyed(docs).join(
@@ -192,7 +189,6 @@ def _links(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     )
     sets = found.select("class", "sketch", "text").mapInArrow(_shingles, "class bigint, sketch binary, shingles binary")
     sets = freeze(sets.dropDuplicates(["class"]))  # rows that repeat a document find its class twice
-    free_shuffles(docs.sparkSession)
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("class").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("shingles").alias(f"set_{name}"))

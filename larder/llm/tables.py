@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import gc
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import ensure_checkpoint_dir
 
+# Whether Spark deletes a query's shuffle files at its end instead of when the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The landed table ``<folder>/<name>.parquet``, one file or a folder of part files."""
@@ -18,24 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def freeze(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 
-    Later steps then see the same rows even when an executor is lost, and Spark
-    never repeats the work before this point.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    Spark deletes them once the driver's JVM has collected the plans they belong to, which may be
-    long after a job that moves whole texts several times has filled the disks.
+    Later steps then see the same rows even when an executor is lost, and Spark never repeats the
+    work before this point. The shuffle files of that work are deleted as soon as it is done.
     """
-    spark.range(0, 100, 1, 100).count()  # the scheduler's threads hold on to their last tasks until they get others
-    for _ in range(2):  # what the first pass lets go of holds on to more
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new plan, as the setting counts from a plan's start
+    finally:
+        spark.conf.set(CLEAN_UP, before)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

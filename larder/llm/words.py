@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 STEP_INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 GROUP_BYTES = 1 << 21
+LONG = 64
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -35,7 +37,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; ranges are ascending and do not overlap.
 
-    It is a polynomial hash, taken from differences of one running sum per group of ranges.
+    It is a polynomial hash, taken from differences of one running sum per group of ranges. Some long
+    ranges agree in every such polynomial, so those of more than LONG bytes are hashed one by one.
     """
     out = np.empty(len(starts), np.uint64)
     at = 0
@@ -53,6 +56,8 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         np.cumprod(back, out=back)
         out[at:end] = (sums[last] - sums[first]) * back[first]
         at = end
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
     return mix(out)
 
 
