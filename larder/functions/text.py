@@ -43,17 +43,18 @@ def normalize_upper(c: Column | str) -> Column:
 
 
 def title_case(c: Column | str) -> Column:
-    """Upper-case the first character of every word, lower-case the rest.
+    """Upper-case the first letter and every letter after anything but a letter, digit or apostrophe.
 
-    ``initcap`` only breaks words on spaces ("Mary-jane"); here a word also starts
-    after punctuation, but not after an apostrophe.
+    All others become lower case. ``initcap`` only breaks words on spaces ("Mary-jane").
     """
     words = F.split(_col(c), _WORD_BREAK)
-    capitalised = F.transform(
-        words,
-        lambda w: F.concat(F.upper(w.substr(F.lit(1), F.lit(1))), F.lower(w.substr(F.lit(2), F.length(w)))),
-    )
-    return F.array_join(capitalised, "")
+
+    def capitalised(word: Column, place: Column) -> Column:
+        # What the text begins with may stand before its first letter: 's-Gravenhage.
+        ahead = F.when(place == 0, F.length(F.regexp_extract(word, r"^[^\p{L}]*", 0))).otherwise(0)
+        return F.concat(F.upper(F.left(word, ahead + 1)), F.lower(F.substr(word, ahead + 2)))
+
+    return F.array_join(F.transform(words, capitalised), "")
 
 
 def normalize_title(c: Column | str) -> Column:

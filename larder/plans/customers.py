@@ -11,6 +11,7 @@ from larder.config import ensure_checkpoint_dir
 from larder.functions import exact_ratio, month_start, normalize_lower, normalize_title, normalize_upper, trim_text
 from larder.functions.text import blank_to_default
 from larder.operators import latest_per_key
+from larder.operators.asof import as_of_join
 from larder.operators.neighbours import with_neighbours
 from larder.operators.ranking import rank_columns
 from larder.plans.gold import identified
@@ -150,3 +151,17 @@ def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"),
         *HISTORY_ATTRIBUTES,
     )
+
+
+STATE_AT_SALE = ["valid_from", "city", "country_code", "loyalty_tier"]
+
+
+def customer_state_at_sale(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Every identified sale line with the customer's attributes as they were when it was sold.
+
+    ``history`` is the type 2 history. A line from before the customer's first version stays, with NULLs.
+    """
+    sold = identified(lines).select(
+        "transaction_id", "product_id", "transaction_timestamp", "store_id", "customer_id", "total_amount"
+    )
+    return as_of_join(sold, history, "customer_id", "transaction_timestamp", "valid_from", STATE_AT_SALE)

@@ -3,26 +3,32 @@
 ``root`` is the folder where the raw feeds are landed as ``<table>.parquet``
 (``raw_transactions``, ``raw_customers``, ``raw_products``, ``raw_stores``,
 ``raw_inventory``, ``pos_events``). Reports are returned lazily; Spark runs
-them when the caller collects or writes the result. Jobs whose purpose is to
-store something (gold tables, histories, streams) write under a fresh folder
-of the session's shared root (see :func:`larder.config.new_run_dir`) and return
-what they stored, read back.
+them when the caller collects or writes the result. They read the warehouse's
+stored gold tables, which are built first where the feeds have changed. Tables
+keep their names (see :mod:`larder.sources.registry`); streams and single loads
+write under a fresh folder of the session's shared root and return what they
+stored, read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import larder
 from larder.config import RunContext, new_run_dir, shared_root
 from larder.functions import exact_ratio
-from larder.plans import baskets, customers, gold, governance, inventory, quality, reports, silver, warehouse
+from larder.plans import baskets, customers, gold, governance, inventory, quality, reports, restatement, silver, silver_views, warehouse
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
-from larder.sources.feeds import Feeds, table_path
-from larder.sources.sinks import TableStore, publish_partitioned, publish_table, publish_view, read_table
+from larder.sources.feeds import Feeds, files_mark, table_path
+from larder.sources.registry import Registry, select_files
+from larder.sources.sinks import read_table
 from larder.streaming import customer_changes, pos
 
 # The reporting date and run instant the landed feeds are described against.
@@ -80,55 +86,121 @@ class Models:
     def latest_inventory_fact(self) -> DataFrame:
         return self._get("latest_inventory_fact", lambda: gold.fct_inventory(self.latest_inventory, self.ctx.run_ts))
 
+    def build(self, name: str) -> DataFrame:
+        """A gold model computed anew; the daily aggregate reads the stored line fact."""
+        run_ts = self.ctx.run_ts
+        models = {
+            "dim_customer": lambda: gold.dim_customer(self.customers, self.transactions, self.ctx.as_of, run_ts),
+            "dim_product": lambda: gold.dim_product(self.products, run_ts),
+            "dim_store": lambda: gold.dim_store(self.stores, run_ts),
+            "dim_date": lambda: gold.sale_calendar(self.feeds.transactions),
+            "fct_sales": lambda: gold.fct_sales(self.transactions, self.products, self.stores),
+            "fct_daily_sales": lambda: gold.fct_daily_sales(self.sales, run_ts),
+            "fct_inventory": lambda: gold.fct_inventory(self.inventory, run_ts),
+        }
+        return models[name]()
+
+    @property
+    def state(self) -> str:
+        """What gold depends on: the landed files, the run's dates and the models' own code."""
+        files = files_mark(self.spark, *[table_path(self.feeds.root, table) for table, _, _ in FEEDS.values()])
+        return f"{files} {self.ctx.as_of} {self.ctx.run_ts} {_code_mark()}"
+
+    def store(self, name: str, state: str | None = None) -> DataFrame:
+        """Build a gold table and let its name stand for the new version; returns what was stored."""
+        date_col, order_by = gold.LAYOUTS[name]
+        registry, full = warehouse_registry(self.spark), f"retail_gold.{name}"
+        query = registry.write_version(full, self.build(name), order_by, date_col)
+        registry.publish({full: query}, state or self._get("state", lambda: self.state))
+        return self.spark.sql(query)
+
+    def gold(self, name: str) -> DataFrame:
+        """A stored gold table; it is built first if no version fits the feeds as they are now."""
+
+        def found() -> DataFrame:
+            state = self._get("state", lambda: self.state)
+            query = warehouse_registry(self.spark).query(f"retail_gold.{name}", state)
+            return self.spark.sql(query) if query else self.store(name, state)
+
+        return self._get(name, found)
+
     @property
     def sales(self) -> DataFrame:
-        return self._get("fct_sales", lambda: gold.fct_sales(self.transactions, self.products, self.stores))
+        return self.gold("fct_sales")
 
     @property
     def daily(self) -> DataFrame:
-        return self._get("fct_daily_sales", lambda: gold.fct_daily_sales(self.sales, self.ctx.run_ts))
+        return self.gold("fct_daily_sales")
 
     @property
     def inventory_fact(self) -> DataFrame:
-        return self._get("fct_inventory", lambda: gold.fct_inventory(self.inventory, self.ctx.run_ts))
+        return self.gold("fct_inventory")
 
     @property
     def customer_dim(self) -> DataFrame:
-        return self._get(
-            "dim_customer",
-            lambda: gold.dim_customer(self.customers, self.transactions, self.ctx.as_of, self.ctx.run_ts),
-        )
+        return self.gold("dim_customer")
 
     @property
     def product_dim(self) -> DataFrame:
-        return self._get("dim_product", lambda: gold.dim_product(self.products, self.ctx.run_ts))
+        return self.gold("dim_product")
 
-    @property
-    def store_dim(self) -> DataFrame:
-        return self._get("dim_store", lambda: gold.dim_store(self.stores, self.ctx.run_ts))
+
+def warehouse_registry(spark: SparkSession) -> Registry:
+    """The names of the session's shared warehouse."""
+    return Registry(spark, f"{shared_root(spark)}/warehouse")
+
+
+@functools.cache
+def _code_mark() -> str:
+    """A digest of the code that gold tables come from, so that a new release does not read old ones."""
+    files = sorted(Path(larder.__file__).parent.glob("[fop]*/*.py"))
+    return hashlib.sha256(b"".join(f.read_bytes() for f in files)).hexdigest()[:16]
+
+
+def _replace(spark: SparkSession, name: str, df: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
+    """Replace a table of the warehouse; returns what was stored."""
+    registry = warehouse_registry(spark)
+    registry.publish({name: registry.write_version(name, df, order_by)})
+    return spark.table(name)
+
+
+def _bronze_queries(root: str) -> dict[str, str]:
+    return {f"retail_bronze.{table}": select_files(table_path(root, table)) for table, _, _ in FEEDS.values()}
 
 
 # ------------------------------------------------------------------ silver views
 
 
+def _silver(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Publish a silver view over the feeds landed in ``root``; it shows whatever they hold when it is read."""
+    full = f"retail_silver.{name}"
+    warehouse_registry(spark).publish(_bronze_queries(root) | {full: silver_views.queries(CTX.as_of)[full]})
+    return spark.table(full)
+
+
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the current valid sale lines as the ``stg_transactions`` view."""
-    return publish_view(Models(spark, root).transactions, "stg_transactions")
+    """Publish the current valid sale lines as a view."""
+    return _silver(spark, root, "stg_transactions")
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the current customers as the ``stg_customers`` view."""
-    return publish_view(Models(spark, root).customers, "stg_customers")
+    """Publish the current customers as a view."""
+    return _silver(spark, root, "stg_customers")
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the current products as the ``stg_products`` view."""
-    return publish_view(Models(spark, root).products, "stg_products")
+    """Publish the current products as a view."""
+    return _silver(spark, root, "stg_products")
 
 
 def stg_stores(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every delivered store row as the ``stg_stores`` view."""
-    return publish_view(Models(spark, root).stores, "stg_stores")
+    """Publish every delivered store row as a view."""
+    return _silver(spark, root, "stg_stores")
+
+
+def stg_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current stock snapshots as a view."""
+    return _silver(spark, root, "stg_inventory")
 
 
 def stg_stores_deduplicated(spark: SparkSession, root: str) -> DataFrame:
@@ -136,61 +208,42 @@ def stg_stores_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     return Models(spark, root).stores_deduplicated
 
 
-def stg_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the current stock snapshots as the ``stg_inventory`` view."""
-    return publish_view(Models(spark, root).inventory, "stg_inventory")
-
-
 # ------------------------------------------------------------------ gold tables
 
 
-def _store_gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace the warehouse's gold table ``name`` and return what was stored.
-
-    The table keeps its place from run to run, so that reports and
-    :func:`larder.sources.catalog.scan_table` find it by name.
-    """
-    date_col, order_by = gold.LAYOUTS[name]
-    store = TableStore(spark, f"{shared_root(spark)}/warehouse/gold")
-    version = store.new_version()
-    path = store.write(name, df, version, order_by, date_col)
-    store.commit(version, {name: df.columns})
-    return read_table(spark, path, df.columns)
-
-
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the customer dimension (ordered by customer id, loyalty tier)."""
-    return _store_gold(spark, "dim_customer", Models(spark, root).customer_dim)
+    return Models(spark, root).store("dim_customer")
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the product dimension (ordered by category, brand)."""
-    return _store_gold(spark, "dim_product", Models(spark, root).product_dim)
+    return Models(spark, root).store("dim_product")
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the store dimension (ordered by region, country)."""
-    return _store_gold(spark, "dim_store", Models(spark, root).store_dim)
+    return Models(spark, root).store("dim_store")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the calendar: 2020-2027, widened to whole years around every sale date."""
-    return _store_gold(spark, "dim_date", gold.sale_calendar(Feeds(spark, root).transactions))
+    return Models(spark, root).store("dim_date")
 
 
 def fct_sales(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the line-item fact, partitioned by sale date."""
-    return _store_gold(spark, "fct_sales", Models(spark, root).sales)
+    return Models(spark, root).store("fct_sales")
 
 
 def fct_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the daily aggregate, partitioned by sale date."""
-    return _store_gold(spark, "fct_daily_sales", Models(spark, root).daily)
+    return Models(spark, root).store("fct_daily_sales")
 
 
 def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the stock snapshot fact, partitioned by snapshot date."""
-    return _store_gold(spark, "fct_inventory", Models(spark, root).inventory_fact)
+    return Models(spark, root).store("fct_inventory")
 
 
 # ---------------------------------------------------------------- sales reports
@@ -299,8 +352,7 @@ def scan_recent_sales(spark: SparkSession, root: str) -> DataFrame:
     The fact is stored partitioned by day; the date range prunes partitions
     at planning time, so only those days' files are listed and read.
     """
-    stored = _store_gold(spark, "fct_sales", Models(spark, root).sales)
-    return reports.scan_recent(stored, 30, CTX.as_of, {"store_id": ["S001", "S007"]})
+    return reports.scan_recent(Models(spark, root).sales, 30, CTX.as_of, {"store_id": ["S001", "S007"]})
 
 
 # ---------------------------------------------------------------- daily reports
@@ -331,6 +383,11 @@ def year_to_date_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.year_to_date_revenue(Models(spark, root).daily)
 
 
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as known at each month's closing and today."""
+    return restatement.month_close_restatement(Feeds(spark, root).transactions)
+
+
 # ------------------------------------------------------------- customer reports
 
 
@@ -372,8 +429,13 @@ def new_vs_returning_customers_daily(spark: SparkSession, root: str) -> DataFram
 def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Store and return the type 2 history of customer attributes."""
     history = customers.customer_scd2_history(Feeds(spark, root).customers)
-    path = f"{new_run_dir(spark, 'customer_history')}/customer_scd2_history"
-    return publish_table(history, path, order_by=("customer_id", "valid_from"))
+    return _replace(spark, "retail_gold.customer_scd2_history", history, ("customer_id", "valid_from"))
+
+
+def customer_state_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines with the customer attributes that were valid when they were sold."""
+    m = Models(spark, root)
+    return customers.customer_state_at_sale(m.transactions, customers.customer_scd2_history(m.feeds.customers))
 
 
 def mask_pii_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -509,8 +571,7 @@ def transaction_corrections_audit(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Store and return the latest line versions silver rejects, with reasons."""
     rejected = quality.quarantine_invalid_transactions(Feeds(spark, root).transactions)
-    path = f"{new_run_dir(spark, 'silver_quarantine')}/quarantine_invalid_transactions"
-    return publish_table(rejected, path, order_by=("transaction_id", "product_id"))
+    return _replace(spark, "retail_silver.quarantine_invalid_transactions", rejected, ("transaction_id", "product_id"))
 
 
 # -------------------------------------------------------------------- governance
@@ -545,11 +606,10 @@ def load_bronze_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild silver and gold into a new warehouse folder and run the checks."""
-    base = new_run_dir(spark, "warehouse")
-    return warehouse.refresh_warehouse(
-        spark, _raw_tables(spark, root), TableStore(spark, f"{base}/gold"), f"{base}/test_results", CTX
-    )
+    """Replace the warehouse's silver views and gold tables and run the checks on them."""
+    registry = warehouse_registry(spark)
+    registry.publish(_bronze_queries(root))
+    return warehouse.refresh_warehouse(registry, CTX, Models(spark, root).state)
 
 
 # --------------------------------------------------------------------- streaming

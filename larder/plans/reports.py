@@ -484,7 +484,7 @@ def consolidated_revenue_usd(sales: DataFrame, rates: DataFrame) -> DataFrame:
     spread = spread.select("currency_code", "usd_rate", F.explode(F.sequence("rate_date", "end")).alias("transaction_date"))
     rate = F.when(F.col("currency_code") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("usd_rate"))
     rated = daily.join(spread, ["currency_code", "transaction_date"], "left").withColumn("rate", rate)
-    value = F.col("amount").cast("decimal(20,2)") * F.col("rate")
+    value = F.col("amount").cast("decimal(19,2)") * F.col("rate")  # ten places: nothing is rounded yet
     return rated.groupBy(F.trunc("transaction_date", "month").alias("month"), "store_region").agg(
         F.sum("n").cast("long").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("unconverted_lines"),

@@ -5,79 +5,85 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RunContext, ensure_checkpoint_dir
 from larder.operators import latest_per_key
-from larder.plans import gold, silver
+from larder.plans import gold, silver, silver_views
 from larder.plans.quality import RESULT_COLUMNS, run_quality_suite
-from larder.sources.sinks import TableStore, append_rows, layout, publish_view, read_table, write_table
+from larder.sources.registry import Registry, select_files
+from larder.sources.sinks import TableStore, append_rows, layout, write_table
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
+HISTORY = "retail_data_quality.test_results"
 
 
-def publish_silver(raw: Mapping[str, DataFrame], ctx: RunContext) -> dict[str, DataFrame]:
-    """Register the five silver views over bronze; nothing is stored."""
-    models = {
-        "stg_transactions": silver.stg_transactions(raw["raw_transactions"]),
-        "stg_customers": silver.stg_customers(raw["raw_customers"], ctx.as_of),
-        "stg_products": silver.stg_products(raw["raw_products"]),
-        "stg_stores": silver.stg_stores(raw["raw_stores"], ctx.as_of),
-        "stg_inventory": silver.stg_inventory(raw["raw_inventory"]),
-    }
-    return {name: publish_view(df, name) for name, df in models.items()}
+def append_bronze(registry: Registry, rows: Mapping[str, DataFrame]) -> None:
+    """Append newly landed rows to the stored bronze tables; views over them show the rows at once."""
+    for table, df in rows.items():
+        df.write.mode("append").parquet(registry.folder(f"retail_bronze.{table}"))
+    names = [f"retail_bronze.{table}" for table in rows]
+    registry.publish({name: select_files(registry.folder(name)) for name in names if not registry.query(name)})
 
 
-def refresh_warehouse(
-    spark: SparkSession,
-    raw: Mapping[str, DataFrame],
-    store: TableStore,
-    history_path: str,
-    ctx: RunContext,
-) -> DataFrame:
-    """Rebuild silver and gold from bronze, then run and log the quality checks.
+def refresh_warehouse(registry: Registry, ctx: RunContext, state: str = "") -> DataFrame:
+    """Publish the silver views over bronze, replace the gold tables, then run and log the quality checks.
 
-    Gold tables are written as one new version, checked, and committed together;
-    if a write or the quality suite fails, nothing is committed and readers keep
-    the previous version. The daily aggregate is read from the
-    stored line fact (the one gold-to-gold edge). Returns this run's quality
-    results, which are also appended to the test history.
+    The registry must have names for the bronze tables. New gold tables are written beside the current
+    ones and checked, and only then do all names pass on to them together: if a write or the suite fails,
+    readers keep the previous tables. The daily aggregate is read from the stored line fact. Returns this
+    run's quality results, which also go to the end of the test history. ``state`` says what the tables
+    were built from (see :meth:`Registry.query`).
     """
-    views = publish_silver(raw, ctx)
-    version = store.new_version()
-    columns: dict[str, list[str]] = {}
-
-    def write(name: str, df: DataFrame) -> str:
+    spark = registry.spark
+    queries = silver_views.queries(ctx.as_of)
+    if any(registry.query(name) != query for name, query in queries.items()):
+        registry.publish(queries)
+    views = {name: spark.table(f"retail_silver.{name}") for name in SILVER_VIEWS}
+    stored: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         date_col, order_by = gold.LAYOUTS[name]
-        columns[name] = df.columns
-        return store.write(name, df, version, order_by, date_col)
-
-    # The deduplicated sale lines feed both the customer dimension and the line
-    # fact; keep them for this run instead of deduplicating bronze twice.
-    lines = views["stg_transactions"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
-        sales = gold.fct_sales(lines, views["stg_products"], views["stg_stores"])
-        sales_path = write("fct_sales", sales)
-    finally:
-        lines.unpersist()
-    write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
+        full = f"retail_gold.{name}"
+        stored[full] = registry.write_version(full, df, order_by, date_col)
+        return spark.sql(stored[full])
+
+    # The deduplicated sale lines feed both the customer dimension and the line fact.
+    ensure_checkpoint_dir(spark)
+    lines = views["stg_transactions"].checkpoint()
+    customers = write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
+    sales = write("fct_sales", gold.fct_sales(lines, views["stg_products"], views["stg_stores"]))
+    products = write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
     write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
-    write("dim_date", gold.sale_calendar(raw["raw_transactions"]))
-    stored_sales = read_table(spark, sales_path, sales.columns)
-    write("fct_daily_sales", gold.fct_daily_sales(stored_sales, ctx.run_ts))
+    write("dim_date", gold.sale_calendar(spark.table("retail_bronze.raw_transactions")))
+    write("fct_daily_sales", gold.fct_daily_sales(sales, ctx.run_ts))
     write("fct_inventory", gold.fct_inventory(views["stg_inventory"], ctx.run_ts))
 
-    checked = [read_table(spark, store.version_path(t, version), columns[t]) for t in ("fct_sales", "dim_customer", "dim_product")]
-    suite = run_quality_suite(*checked, ctx.run_ts)
-    results = spark.createDataFrame(suite.collect(), suite.schema)  # one row for each check
-    store.commit(version, {name: columns[name] for name in GOLD_TABLES})
-    append_rows(results, history_path)
-    return results.select(*RESULT_COLUMNS)
+    suite = run_quality_suite(sales, customers, products, ctx.run_ts)
+    results = spark.createDataFrame(suite.collect(), suite.schema).select(*RESULT_COLUMNS)  # one row for each check
+    history = registry.folder(HISTORY)
+    append_rows(results, history)
+    registry.publish(stored | {HISTORY: select_files(history, RESULT_COLUMNS)}, state)
+    return results
+
+
+def table_totals(registry: Registry) -> list[tuple[str, int, Decimal | None]]:
+    """Rows and revenue of every silver, gold and quality table that the registry names, one total for each.
+
+    Revenue is NULL where a table has no such column or no rows.
+    """
+    totals = []
+    for name in registry.attach():
+        table = registry.spark.table(name)
+        money = next((c for c in ("total_amount", "gross_revenue", "lifetime_revenue") if c in table.columns), None)
+        revenue = F.sum(money).cast("decimal(38,2)") if money else F.lit(None)
+        if not name.startswith("retail_bronze."):
+            totals.append((name, *table.agg(F.count(F.lit(1)), revenue).first()))
+    return totals
 
 
 # ------------------------------------------------------------ incremental fact

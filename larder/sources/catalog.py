@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.sinks import TableStore
+from larder.sources.registry import Registry
 
 LAYERS = ("bronze", "silver", "gold", "data_quality")
 
 
 def scan_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
-    """A table or view of a layer by its name.
+    """A table or view of a layer by its name, as it is in the warehouse under ``root``.
 
-    Silver models are session views. Tables of the other layers are stored under
-    ``<root>/<layer>``: the committed version where the layer keeps versions, else the
-    Parquet table ``<name>``. Without a ``root`` a view of that name is read.
+    Without a ``root`` the session must know the name already.
     """
     if layer not in LAYERS:
         raise ValueError(f"layer must be one of {LAYERS}")
-    if (layer == "silver" or root is None) and spark.catalog.tableExists(name):
-        return spark.table(name)
-    if root is None:
-        raise LookupError(f"no view named {name!r} and no warehouse root given for layer {layer!r}")
-    store = TableStore(spark, f"{root.rstrip('/')}/{layer}")
-    if store.current_version(name):
-        return store.read(name)
-    return spark.read.parquet(f"{store.root}/{name}")
+    full = f"retail_{layer}.{name}"
+    known = full in Registry(spark, root).attach() if root else spark.catalog.tableExists(full)
+    if not known:
+        raise LookupError(f"the warehouse has no table or view {full}")
+    return spark.table(full)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.schemas import TABLE_SCHEMAS
 
@@ -12,6 +13,14 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def files_mark(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files at some paths: their names, sizes and modification times; no data is read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    each = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(each).alias("mark"), F.sum("length").alias("size")).first()
+    return f"{row['n']}:{row['size']}:{row['mark']}"
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a raw table with its declared schema (never inferred).
 

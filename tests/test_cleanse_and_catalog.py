@@ -26,6 +26,7 @@ from larder.operators import (
 from larder.plans import jobs, reports
 from larder.sources import bronze as bronze_io
 from larder.sources.catalog import scan_table
+from larder.sources.registry import Registry
 from tests.conftest import data_folder
 
 UTC = dt.timezone.utc
@@ -88,14 +89,14 @@ def test_generic_trend_equals_the_monthly_report(spark):
         reports.sales_trend(daily, "fortnight", "store_id")
 
 
-def test_scan_table_prefers_views_then_stored_tables(spark, scratch):
-    root = tempfile.mkdtemp(prefix="catalog-", dir=scratch)
-    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(root, "gold", "t_stored"))
-    spark.createDataFrame([(2,)], "x int").createOrReplaceTempView("t_view")
-    assert scan_table(spark, "silver", "t_view").first()["x"] == 2
-    assert scan_table(spark, "gold", "t_stored", root).first()["x"] == 1
-    with pytest.raises(LookupError):
-        scan_table(spark, "gold", "t_missing")
+def test_scan_table_finds_published_names(spark, scratch):
+    registry = Registry(spark, tempfile.mkdtemp(prefix="catalog-", dir=scratch))
+    registry.publish({"retail_gold.t_stored": registry.write_version("retail_gold.t_stored", spark.range(1, 2))})
+    assert scan_table(spark, "gold", "t_stored").first()["id"] == 1
+    assert scan_table(spark, "gold", "t_stored", registry.root).first()["id"] == 1
+    for root in (None, registry.root):
+        with pytest.raises(LookupError):
+            scan_table(spark, "gold", "t_missing", root)
 
 
 def test_landed_files_without_lineage_are_stamped(spark, scratch):

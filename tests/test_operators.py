@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from larder.operators import consecutive_runs, fill_calendar, latest_per_key, profile_columns, trailing_sum
+from larder.operators.asof import as_of_join
 from larder.operators.neighbours import with_neighbours
 from larder.operators.ranking import rank_below
 from tests.plan_text import plan_text
@@ -134,3 +135,21 @@ def test_neighbours_span_partitions_for_a_hot_key(spark):
         nxt = ordered[i + 1] if i + 1 < len(ordered) else (None, None, None)
         assert (got["_prev_k"], got["_prev_t"], got["_prev_v"]) == prev, (k, t)
         assert (got["_next_k"], got["_next_t"], got["_next_v"]) == nxt, (k, t)
+
+
+def test_as_of_join_spreads_a_busy_key(spark):
+    rng = random.Random(9)
+    events = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.choice([None, *range(40)])) for i in range(400)]
+    versions = [(k, t, f"{k}{t}" if t % 3 else None) for k, times in {"a": range(5, 40, 4), "b": [20]}.items() for t in times]
+    versions += [(None, 1, "x"), ("c", None, "x")]
+    found = as_of_join(
+        spark.createDataFrame(events, "id int, k string, at int"),
+        spark.createDataFrame(versions, "k string, since int, v string"),
+        "k", "at", "since", ["since", "v"], partitions=7,
+    )
+
+    def valid(key, at):
+        earlier = [(t, v) for k, t, v in versions if k == key and None not in (k, t, at) and t <= at]
+        return max(earlier, key=lambda x: x[0]) if earlier else (None, None)
+
+    assert sorted(map(tuple, found.collect())) == [(i, k, at, *valid(k, at)) for i, k, at in events]

@@ -46,9 +46,9 @@ def test_recent_sales_read_only_their_day_partitions(spark):
 
 def test_reports_read_only_the_columns_they_need(spark):
     plan = plan_text(jobs.revenue_by_region(spark, data_folder("sf0.001")))
-    product_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<product_id")]
-    assert product_scan and "weight_kg" in product_scan[0]  # the tie rule reads every column
-    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema: ")]  # of the stored fact alone
+    assert scans == ["ReadSchema: struct<transaction_id:string,total_amount:decimal(18,2),gross_profit:decimal(38,2),store_region:string>"]
+    assert "Join" not in plan and "Window" not in plan
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import tempfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from larder.config import RunContext
 from larder.functions.money import exact_ratio
-from larder.plans import governance, jobs, warehouse
-from larder.schemas import FEEDS, POS_EVENTS
-from larder.sources.catalog import scan_table
-from larder.sources.feeds import Feeds
-from larder.sources.sinks import TableStore, publish_view, refresh_views
+from larder.plans import governance, jobs
+from larder.schemas import POS_EVENTS
 from larder.streaming import pos
 from tests.conftest import data_folder
 
@@ -73,33 +68,6 @@ def test_a_ratio_that_does_not_fit_is_null(spark):
     assert tuple(row.first()) == (None, Decimal("0.00"))
 
 
-def test_a_second_refresh_returns_its_own_results_and_a_failing_suite_commits_nothing(spark, scratch, monkeypatch):
-    base = tempfile.mkdtemp(prefix="twice-", dir=scratch)
-    feeds = Feeds(spark, data_folder("sf0.001"))
-    args = (spark, {t: feeds.table(t) for t, _, _ in FEEDS.values()}, TableStore(spark, f"{base}/gold"), f"{base}/results", RunContext())
-    assert [warehouse.refresh_warehouse(*args).count() for _ in range(2)] == [5, 5]
-    assert scan_table(spark, "gold", "fct_sales", base).count() == TableStore(spark, f"{base}/gold").read("fct_sales").count()
-    before = TableStore(spark, f"{base}/gold").current_version("fct_sales")
-
-    def broken(*_):
-        raise RuntimeError("the suite fails")
-
-    monkeypatch.setattr(warehouse, "run_quality_suite", broken)
-    with pytest.raises(RuntimeError):
-        warehouse.refresh_warehouse(*args)
-    assert TableStore(spark, f"{base}/gold").current_version("fct_sales") == before
-
-
-def test_views_show_rows_that_are_appended_later(spark, scratch):
-    path = os.path.join(tempfile.mkdtemp(prefix="views-", dir=scratch), "t")
-    spark.range(3).write.parquet(path)
-    view = "view_over_growing_table"
-    publish_view(spark.read.parquet(path), view)
-    spark.range(2).write.mode("append").parquet(path)
-    refresh_views(spark)
-    assert spark.table(view).count() == 5
-
-
 def test_personal_data_patterns_and_masks(spark):
     # names and addresses are made up for the test
     df = spark.createDataFrame([("jo hn@x.org",), ("12 Élan Street",), (" @x.org",)], "c string")

@@ -14,6 +14,7 @@ from larder.plans import gold, silver, warehouse
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, table_path
+from larder.sources.registry import Registry
 from larder.sources.sinks import TableStore, read_table
 from tests.conftest import data_folder
 
@@ -29,31 +30,39 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _registry(spark, scratch) -> Registry:
+    """A new warehouse whose bronze is the smallest sample."""
+    registry = Registry(spark, tempfile.mkdtemp(prefix="wh-", dir=scratch))
+    warehouse.append_bronze(registry, _raw(spark, "sf0.001"))
+    return registry
+
+
 def test_two_refreshes_give_equal_gold_and_two_result_sets(spark, scratch):
-    base = tempfile.mkdtemp(prefix="wh-", dir=scratch)
-    store = TableStore(spark, f"{base}/gold")
-    raw = _raw(spark, "sf0.001")
-    first = warehouse.refresh_warehouse(spark, raw, store, f"{base}/test_results", CTX)
-    assert first.count() == 5
-    before = {name: _rows(store.read(name)) for name in warehouse.GOLD_TABLES}
-    warehouse.refresh_warehouse(spark, raw, store, f"{base}/test_results", CTX)
-    after = {name: _rows(store.read(name)) for name in warehouse.GOLD_TABLES}
-    assert before == after
-    assert spark.read.parquet(f"{base}/test_results").count() == 10
-
-
-def test_failed_refresh_leaves_previous_tables(spark, scratch):
-    base = tempfile.mkdtemp(prefix="wh-fail-", dir=scratch)
-    store = TableStore(spark, f"{base}/gold")
-    raw = _raw(spark, "sf0.001")
-    warehouse.refresh_warehouse(spark, raw, store, f"{base}/test_results", CTX)
-    sales_before = _rows(store.read("fct_sales"))
-    broken = dict(raw)
-    broken["raw_inventory"] = raw["raw_inventory"].withColumn("stock_on_hand", F.raise_error(F.lit("feed unreadable")))
-    with pytest.raises(Exception):
-        warehouse.refresh_warehouse(spark, broken, store, f"{base}/test_results", CTX)
-    assert _rows(store.read("fct_sales")) == sales_before
-    assert spark.read.parquet(f"{base}/test_results").count() == 5
+    registry = _registry(spark, scratch)
+    gold_now = []
+    for _ in range(2):
+        assert warehouse.refresh_warehouse(registry, CTX).count() == 5
+        gold_now.append({name: _rows(spark.table(f"retail_gold.{name}")) for name in warehouse.GOLD_TABLES})
+    assert gold_now[0] == gold_now[1]
+    assert spark.table(warehouse.HISTORY).count() == 10
+
+
+@pytest.mark.parametrize("broken", ["feed", "suite"])
+def test_failed_refresh_leaves_previous_tables(spark, scratch, monkeypatch, broken):
+    registry = _registry(spark, scratch)
+    warehouse.refresh_warehouse(registry, CTX)
+    before = {name: registry.query(f"retail_gold.{name}") for name in warehouse.GOLD_TABLES}
+    if broken == "feed":
+        rows = _raw(spark, "sf0.001")["raw_inventory"].columns
+        bad = ", ".join("bigint(raise_error('unreadable')) AS stock_on_hand" if c == "stock_on_hand" else c for c in rows)
+        folder = registry.folder("retail_bronze.raw_inventory")
+        registry.publish({"retail_bronze.raw_inventory": f"SELECT {bad} FROM parquet.`{folder}`"})
+    else:
+        monkeypatch.setattr(warehouse, "run_quality_suite", lambda *_: spark.sql("SELECT raise_error('the suite fails')"))
+    with pytest.raises(Exception, match="unreadable|suite fails"):
+        warehouse.refresh_warehouse(registry, CTX)
+    assert {name: registry.query(f"retail_gold.{name}") for name in warehouse.GOLD_TABLES} == before
+    assert spark.table("retail_gold.fct_sales").count() > 0 and spark.table(warehouse.HISTORY).count() == 5
 
 
 def _files_by_day(path):
