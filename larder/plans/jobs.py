@@ -110,9 +110,9 @@ class Models:
         """Build a gold table and let its name stand for the new version; returns what was stored."""
         date_col, order_by = gold.LAYOUTS[name]
         registry, full = warehouse_registry(self.spark), f"retail_gold.{name}"
-        query = registry.write_version(full, self.build(name), order_by, date_col)
+        query, rows = registry.write_version(full, self.build(name), order_by, date_col)
         registry.publish({full: query}, state or self._get("state", lambda: self.state))
-        return self.spark.sql(query)
+        return rows
 
     def gold(self, name: str) -> DataFrame:
         """A stored gold table; it is built first if no version fits the feeds as they are now."""
@@ -160,8 +160,9 @@ def _code_mark() -> str:
 def _replace(spark: SparkSession, name: str, df: DataFrame, order_by: tuple[str, ...]) -> DataFrame:
     """Replace a table of the warehouse; returns what was stored."""
     registry = warehouse_registry(spark)
-    registry.publish({name: registry.write_version(name, df, order_by)})
-    return spark.table(name)
+    query, rows = registry.write_version(name, df, order_by)
+    registry.publish({name: query})
+    return rows
 
 
 def _bronze_queries(root: str) -> dict[str, str]:

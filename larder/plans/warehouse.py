@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RunContext, ensure_checkpoint_dir
+from larder.functions import activity_status, days_between
 from larder.operators import latest_per_key
 from larder.plans import gold, silver, silver_views
 from larder.plans.quality import RESULT_COLUMNS, run_quality_suite
 from larder.sources.registry import Registry, select_files
-from larder.sources.sinks import TableStore, append_rows, layout, write_table
+from larder.sources.sinks import append_rows, layout, write_table
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
@@ -49,8 +50,8 @@ def refresh_warehouse(registry: Registry, ctx: RunContext, state: str = "") -> D
     def write(name: str, df: DataFrame) -> DataFrame:
         date_col, order_by = gold.LAYOUTS[name]
         full = f"retail_gold.{name}"
-        stored[full] = registry.write_version(full, df, order_by, date_col)
-        return spark.sql(stored[full])
+        stored[full], rows = registry.write_version(full, df, order_by, date_col)
+        return rows
 
     # The deduplicated sale lines feed both the customer dimension and the line fact.
     ensure_checkpoint_dir(spark)
@@ -190,45 +191,61 @@ def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, da
 # ------------------------------------------------------------- customer merge
 
 RAW_VERSION = "_raw_version"
+# Customers are stored in this many parts by a hash of their id; a merge rewrites only parts that change.
+CUSTOMER_PARTS = 64
 
 
-def current_customers(raw_customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """stg_customers plus the winning raw version of each customer, kept for later merges."""
-    winners = latest_per_key(raw_customers.where(F.col("customer_id").isNotNull()), ["customer_id"])
-    cleaned = silver.stg_customers(winners, as_of)
-    raw_version = winners.select("customer_id", F.struct(*[F.col(c) for c in raw_customers.columns]).alias(RAW_VERSION))
-    return cleaned.join(raw_version, "customer_id")
+def _customer_rows(raw: DataFrame, as_of: dt.date) -> DataFrame:
+    """Cleaned rows of the latest version of each customer, beside that version, whose order decides later merges."""
+    winners = latest_per_key(raw.where(F.col("customer_id").isNotNull()), ["customer_id"])
+    others = [c for c in raw.columns if c not in ("customer_id", "_ingested_at")]
+    version = winners.select("customer_id", F.struct("_ingested_at", *others).alias(RAW_VERSION))
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("int")
+    return silver.stg_customers(winners, as_of).join(version, "customer_id").withColumn("part", part)
 
 
-def merge_customer_versions(stored: DataFrame, incoming_raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Upsert incoming raw customer versions into the current-customer table.
+def _write_customer_parts(rows: DataFrame, path: str) -> None:
+    """Replace exactly the parts that ``rows`` has."""
+    placed = rows.repartition("part").sortWithinPartitions("part", "customer_id")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
 
-    An incoming version replaces a stored customer when it wins under the
-    silver latest-row rule against the stored winning version; new customers
-    are inserted and nothing is deleted. Merging the same batch twice changes
-    nothing.
+
+def write_current_customers(raw_customers: DataFrame, path: str, as_of: dt.date) -> None:
+    """Store the current-customer table for the first time."""
+    _write_customer_parts(_customer_rows(raw_customers, as_of), path)
+
+
+def read_current_customers(spark: SparkSession, path: str, as_of: dt.date) -> DataFrame:
+    """The stored customers with the columns of ``stg_customers``, their day counts and status as of ``as_of``."""
+    stored = spark.read.parquet(path)
+    idle = days_between(as_of, "last_activity_date")
+    dated = {
+        "days_since_signup": days_between(as_of, "signup_date"),
+        "days_since_last_activity": idle,
+        "activity_status": activity_status(idle),
+    }
+    return stored.drop(RAW_VERSION, "part").withColumns(dated)
+
+
+def merge_customer_updates(incoming_raw: DataFrame, path: str, as_of: dt.date) -> int:
+    """Merge new customer versions into the stored table; returns how many customers changed.
+
+    A version replaces the stored row of its customer if it wins under the silver latest-version rule;
+    new customers are added and none is deleted. Only parts with such a customer are written again, so
+    merging the same batch twice writes nothing the second time.
     """
-    candidates = stored.select(f"{RAW_VERSION}.*").unionByName(incoming_raw.select(*stored.select(f"{RAW_VERSION}.*").columns))
-    return current_customers(candidates, as_of)
-
-
-def merge_customer_updates(
-    store: TableStore, incoming_raw: DataFrame, as_of: dt.date, table: str = "customers_current"
-) -> DataFrame:
-    """Merge a batch into the stored table (a new committed version) and return it."""
-    merged = merge_customer_versions(store.read(table), incoming_raw, as_of)
-    version = store.new_version()
-    store.write(table, merged, version, order_by=("customer_id",))
-    store.commit(version, {table: merged.columns})
-    return store.read(table)
-
-
-def write_initial_customers(store: TableStore, raw_customers: DataFrame, as_of: dt.date, table: str = "customers_current") -> None:
-    """Build and commit the first version of the current-customer table."""
-    df = current_customers(raw_customers, as_of)
-    version = store.new_version()
-    store.write(table, df, version, order_by=("customer_id",))
-    store.commit(version, {table: df.columns})
+    spark = incoming_raw.sparkSession
+    stored = spark.read.parquet(path)
+    held = stored.select("customer_id", F.col(RAW_VERSION).alias("held"))
+    ensure_checkpoint_dir(spark)
+    arrived = _customer_rows(incoming_raw, as_of).join(held, "customer_id", "left")
+    wins = F.col("held").isNull() | (F.col(RAW_VERSION) > F.col("held"))  # NULL is the smallest value in a struct
+    changed = arrived.where(wins).drop("held").checkpoint()
+    parts = [row["part"] for row in changed.select("part").distinct().collect()]
+    if parts:
+        kept = stored.where(F.col("part").isin(parts)).join(changed.select("customer_id"), "customer_id", "left_anti")
+        _write_customer_parts(kept.unionByName(changed).checkpoint(), path)  # it reads the files that it replaces
+    return changed.count()
 
 
 def write_sales_fact(path: str, sales: DataFrame) -> None:

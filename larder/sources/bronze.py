@@ -1,37 +1,31 @@
 """Landing raw feed files in append-only bronze tables.
 
-Every delivered row is kept unchanged, repeats included, with its lineage
-columns. Files are read with the feed's declared schema; a row that does not
-fit it goes to the feed's quarantine instead of being dropped. Each landed
-batch is recorded in a manifest, so loading the same batch again appends
-nothing.
+Every delivered row is kept unchanged, repeats included, with its lineage columns. A row that does not
+fit the feed's declared schema goes to the feed's quarantine instead of being dropped.
+
+A load writes its rows into a folder of its own, and an entry in the manifest makes that folder part of
+the table. If a load dies before the entry, nobody ever sees its rows, and loading the batch again lands
+them once. A batch that is in the manifest is not loaded again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.schemas import FEEDS
-from larder.sources.sinks import is_missing, refresh_views
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("rows_read", T.LongType()),
-        T.StructField("rows_appended", T.LongType()),
-        T.StructField("rows_quarantined", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
-    ]
-)
+from larder.sources.feeds import files_mark
+from larder.sources.sinks import is_missing
 
+MANIFEST_DDL = (
+    "feed string, batch_id string, load string, rows_read bigint, rows_appended bigint, rows_quarantined bigint, loaded_at timestamp"
+)
 LOAD_RESULT_COLUMNS = ["feed", "rows_read", "rows_appended", "rows_quarantined"]
 
 _CORRUPT = "_corrupt_record"
@@ -53,56 +47,60 @@ class Bronze:
     def manifest(self) -> str:
         return f"{self.root.rstrip('/')}/_manifest"
 
-
-def batch_id(spark: SparkSession, path: str) -> str:
-    """Identity of a landed batch: its files' names, sizes and modification times.
-
-    Read from the file system's listing (metadata only, no data is read).
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    listing = sorted((r["path"], r["length"], str(r["modificationTime"])) for r in files.collect())
-    return hashlib.sha256(repr(listing).encode()).hexdigest()[:32]
-
-
-def fits_schema(schema: T.StructType) -> "F.Column":
-    """A row fits when it parsed cleanly and its lineage columns are present."""
-    ok = F.col("_ingested_at").isNotNull() & F.col("_source_system").isNotNull()
-    if _CORRUPT in schema.fieldNames():
-        ok = ok & F.col(_CORRUPT).isNull()
-    return ok
+    def query(self, feed: str) -> str:
+        """The feed's rows as query text: all loads that the manifest lists at the time it runs."""
+        columns = ", ".join(FEEDS[feed][1].fieldNames())
+        return f"SELECT {columns} FROM parquet.`{self.table(feed)}` WHERE load IN (SELECT load FROM parquet.`{self.manifest}`)"
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """Read landed files with an explicit schema; text formats keep malformed rows."""
+    """Landed files with the declared columns, ``_fits`` and ``_delivered``, the row as it came, in JSON.
+
+    Text files are parsed with the declared schema. Parquet files have types of their own; where these
+    differ, a value fits if it survives the way to the declared type and back. All files of a Parquet
+    batch must have the same types.
+    """
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
+        own = spark.read.parquet(path)
+        there = {c.lower(): c for c in own.columns}
+        fits, columns = F.lit(True), []
+        for field in schema:
+            if field.name.lower() not in there:
+                columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+                continue
+            source = own[there[field.name.lower()]]
+            kind = own.schema[there[field.name.lower()]].dataType
+            value = source if kind == field.dataType else source.try_cast(field.dataType)
+            if kind != field.dataType:
+                fits = fits & value.try_cast(kind).eqNullSafe(source)
+            columns.append(value.alias(field.name))
+        return own.select(*columns, fits.alias("_fits"), F.to_json(F.struct(*own.columns)).alias("_delivered"))
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())]))
+    reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
     if fmt == "csv":
         # A bare empty field is NULL, a quoted "" stays an empty string.
-        return reader.option("header", True).option("nullValue", "\\N").csv(path)
-    if fmt == "json":
-        return reader.json(path)
-    raise ValueError(f"unsupported landed format: {fmt}")
+        rows = reader.option("header", True).option("nullValue", "\\N").csv(path)
+    elif fmt == "json":
+        rows = reader.json(path)
+    else:
+        raise ValueError(f"unsupported landed format: {fmt}")
+    delivered = F.coalesce(_CORRUPT, F.to_json(F.struct(*schema.fieldNames())))
+    return rows.select(*schema.fieldNames(), F.col(_CORRUPT).isNull().alias("_fits"), delivered.alias("_delivered"))
 
 
-def stamp_lineage(df: DataFrame, loaded_at: dt.datetime | None, source: str | None) -> DataFrame:
-    """Fill missing lineage columns with the load's time and source, when given."""
-    stamps = {}
-    if loaded_at is not None:
-        stamps["_ingested_at"] = F.coalesce(F.col("_ingested_at"), F.lit(loaded_at))
-    if source is not None:
-        stamps["_source_system"] = F.coalesce(F.col("_source_system"), F.lit(source))
-    return df.withColumns(stamps) if stamps else df
+def _stamped(column: str, value: object) -> Column:
+    """Lineage as delivered, or else as given for the load."""
+    return F.col(column) if value is None else F.coalesce(F.col(column), F.lit(value))
 
 
-def _loaded_batches(spark: SparkSession, bronze: Bronze) -> DataFrame | None:
+def manifest(spark: SparkSession, bronze: Bronze) -> DataFrame:
+    """All finished loads."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(bronze.manifest)
+        return spark.read.schema(MANIFEST_DDL).parquet(bronze.manifest)
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        return None
+        return spark.createDataFrame([], MANIFEST_DDL)
 
 
 def load_bronze(
@@ -116,44 +114,36 @@ def load_bronze(
 ) -> dict[str, object]:
     """Append one landed batch of a feed to its bronze table; returns its load counts.
 
-    Lineage columns are kept as delivered. Files landed without them are
-    stamped: a missing load time becomes ``loaded_at`` and a missing source
-    ``source``, when given. A batch already in the manifest is skipped and
-    reported with nothing appended.
+    Lineage columns are kept as delivered. Files landed without them are stamped: a missing load time
+    becomes ``loaded_at`` and a missing source ``source``, when given. A batch is known by its files' names,
+    sizes and times; if it was loaded before, it is reported with nothing read or appended.
     """
     _, schema, _ = FEEDS[feed]
-    bid = batch_id(spark, path)
-    seen = _loaded_batches(spark, bronze)
-    if seen is not None and seen.where((F.col("feed") == feed) & (F.col("batch_id") == bid)).limit(1).count():
+    batch = files_mark(spark, path)
+    if not manifest(spark, bronze).where((F.col("feed") == feed) & (F.col("batch_id") == batch)).isEmpty():
         return {"feed": feed, "rows_read": 0, "rows_appended": 0, "rows_quarantined": 0}
 
-    raw = stamp_lineage(read_landed(spark, path, fmt, schema), loaded_at, source)
-    landed = raw.withColumn("_fits", fits_schema(raw.schema)).persist()
-    try:
-        # Counting first also fills the cache that both writes then read.
-        counts = landed.agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if("_fits").alias("rows_appended")
-        ).first()
-        landed.where("_fits").select(*schema.fieldNames()).write.mode("append").parquet(bronze.table(feed))
-        if counts["rows_read"] > counts["rows_appended"]:
-            bad = landed.where(~F.col("_fits")).drop("_fits").withColumn("_batch_id", F.lit(bid))
-            bad.write.mode("append").parquet(bronze.quarantine(feed))
-    finally:
-        landed.unpersist()
-    result = {
-        "feed": feed,
-        "rows_read": int(counts["rows_read"]),
-        "rows_appended": int(counts["rows_appended"]),
-        "rows_quarantined": int(counts["rows_read"]) - int(counts["rows_appended"]),
-    }
+    lineage = {"_ingested_at": _stamped("_ingested_at", loaded_at), "_source_system": _stamped("_source_system", source)}
+    landed = read_landed(spark, path, fmt, schema).withColumns(lineage)
+    landed = landed.withColumn("_fits", F.col("_fits") & F.col("_ingested_at").isNotNull() & F.col("_source_system").isNotNull())
+    load, counts = f"load-{uuid.uuid4().hex}", Observation()
+    counted = landed.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if("_fits").alias("fit"))
+    counted.where("_fits").select(*schema.fieldNames()).write.parquet(f"{bronze.table(feed)}/load={load}")
+    read, fit = counts.get["read"], counts.get["fit"]
+    if read > fit:
+        landed.where("NOT _fits").select("_delivered").write.parquet(f"{bronze.quarantine(feed)}/load={load}")
     when = loaded_at or dt.datetime.now(tz=dt.timezone.utc)
-    manifest_row = [(feed, bid, result["rows_read"], result["rows_appended"], result["rows_quarantined"], when)]
-    spark.createDataFrame(manifest_row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(bronze.manifest)
-    refresh_views(spark)
-    return result
+    finished = spark.createDataFrame([(feed, batch, load, read, fit, read - fit, when)], MANIFEST_DDL)
+    finished.coalesce(1).write.mode("append").parquet(bronze.manifest)
+    return {"feed": feed, "rows_read": read, "rows_appended": fit, "rows_quarantined": read - fit}
 
 
 def read_bronze(spark: SparkSession, bronze: Bronze, feed: str) -> DataFrame:
     """Current contents of a feed's bronze table."""
-    _, schema, _ = FEEDS[feed]
-    return spark.read.schema(schema).parquet(bronze.table(feed))
+    return spark.sql(bronze.query(feed))
+
+
+def read_quarantine(spark: SparkSession, bronze: Bronze, feed: str) -> DataFrame:
+    """Rows of a feed that did not fit, as they were delivered (``_delivered``), with their ``load``."""
+    rows = spark.read.parquet(bronze.quarantine(feed))
+    return rows.join(manifest(spark, bronze).select("load"), "load", "left_semi")

@@ -76,9 +76,24 @@ class Registry:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {queries[name]}")
 
-    def write_version(self, name: str, df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None) -> str:
-        """Store ``df`` as a new version of a table; returns its query, which readers see once it is published."""
+    def write_version(
+        self, name: str, df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None
+    ) -> tuple[str, DataFrame]:
+        """Store ``df`` as a new version of a table, which readers see once its query is published.
+
+        Returns the query and the stored rows.
+        """
         stamp = dt.datetime.now(tz=dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         path = f"{self.folder(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
         write_table(df, path, order_by, date_col)
-        return select_files(path, df.columns)
+        typed = {f.name: f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema}
+        # Folder names keep no type, so a table of NULL days alone would have none.
+        columns = ", ".join(typed[c].format(f"`{c}`") if c == date_col else f"`{c}`" for c in df.columns)
+        query = f"SELECT {columns} FROM parquet.`{path}`"
+        try:
+            return query, self.spark.sql(query)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        query = f"SELECT {', '.join(t.format('NULL') for t in typed.values())} WHERE false"  # no row, and so no file
+        return query, self.spark.sql(query)

@@ -1,23 +1,11 @@
-"""Publishing views and tables.
-
-Gold tables are replaced whole on each run. The Parquet catalog cannot
-overwrite a table while reading it, and an overwrite is not atomic, so a
-:class:`TableStore` writes every refresh to a new version folder and records
-the versions of a run in an append-only commit log only after all of them were
-written. Readers follow the latest committed version: a failed run leaves the
-previous tables readable and unchanged.
-"""
+"""Writing tables as Parquet files, laid out so that readers can skip what they do not need."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -25,13 +13,6 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """Make the session's views see files added to the tables beneath them."""
-    for table in spark.catalog.listTables():
-        if table.isTemporary:
-            spark.catalog.refreshTable(table.name)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a session view that stores nothing; returns the view."""
     df.createOrReplaceTempView(name)
@@ -108,83 +89,3 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     """Append rows to a history table (never overwrites); returns the whole history."""
     df.write.mode("append").parquet(path)
     return read_table(df.sparkSession, path, df.columns)
-
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("columns", T.ArrayType(T.StringType())),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-
-class TableStore:
-    """Versioned tables under one root folder with an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
-
-    def version_path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/v-{version}"
-
-    def new_version(self) -> str:
-        return dt.datetime.now(tz=dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        version: str,
-        order_by: Sequence[str] = (),
-        date_col: str | None = None,
-    ) -> str:
-        """Write one table version; it is invisible to readers until committed."""
-        path = self.version_path(name, version)
-        write_table(df, path, order_by, date_col)
-        return path
-
-    def commit(self, version: str, tables: Mapping[str, Sequence[str]]) -> None:
-        """Make the written versions of ``tables`` (name -> column order) current at once."""
-        now = dt.datetime.now(tz=dt.timezone.utc)
-        rows = [(name, version, list(cols), now) for name, cols in tables.items()]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def current_version(self, name: str) -> tuple[str, list[str]] | None:
-        """The latest committed version of a table and its column order, if any."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return None
-        latest = (
-            log.where(F.col("table_name") == name)
-            .orderBy(F.desc("committed_at"), F.desc("version"))
-            .select("version", "columns")
-            .first()
-        )
-        return (latest["version"], list(latest["columns"])) if latest else None
-
-    def read(self, name: str) -> DataFrame:
-        """The current committed version of a table."""
-        current = self.current_version(name)
-        if current is None:
-            raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        version, columns = current
-        return read_table(self.spark, self.version_path(name, version), columns)
-
-    def history(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union frames by column name."""
-    frames = list(frames)
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out

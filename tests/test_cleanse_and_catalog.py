@@ -91,7 +91,7 @@ def test_generic_trend_equals_the_monthly_report(spark):
 
 def test_scan_table_finds_published_names(spark, scratch):
     registry = Registry(spark, tempfile.mkdtemp(prefix="catalog-", dir=scratch))
-    registry.publish({"retail_gold.t_stored": registry.write_version("retail_gold.t_stored", spark.range(1, 2))})
+    registry.publish({"retail_gold.t_stored": registry.write_version("retail_gold.t_stored", spark.range(1, 2))[0]})
     assert scan_table(spark, "gold", "t_stored").first()["id"] == 1
     assert scan_table(spark, "gold", "t_stored", registry.root).first()["id"] == 1
     for root in (None, registry.root):

@@ -60,9 +60,9 @@ def test_views_show_rows_that_plain_spark_appends(spark, scratch):
 
 def test_a_new_session_finds_every_name(spark, scratch):
     registry = Registry(spark, tempfile.mkdtemp(prefix="later-", dir=scratch))
-    first = registry.write_version("retail_gold.numbers", spark.range(3))
+    first, _ = registry.write_version("retail_gold.numbers", spark.range(3))
     registry.publish({"retail_gold.numbers": first}, "one")
-    registry.publish({"retail_gold.numbers": registry.write_version("retail_gold.numbers", spark.range(7))})
+    registry.publish({"retail_gold.numbers": registry.write_version("retail_gold.numbers", spark.range(7))[0]})
     assert spark.table("retail_gold.numbers").count() == 7 and registry.query("retail_gold.numbers", "one") == first
     later = f"""
 from larder import build_session
@@ -73,3 +73,11 @@ print("found", Registry(spark, {registry.root!r}).attach(), spark.table("retail_
     env = os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p)}
     said = subprocess.run([sys.executable, "-c", later], env=env, cwd=os.getcwd(), capture_output=True, text=True, timeout=120)
     assert "found ['retail_gold.numbers'] 7" in said.stdout, said.stderr[-2000:]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 1)]])
+def test_day_tables_without_days_keep_their_types(spark, scratch, rows):
+    registry = Registry(spark, tempfile.mkdtemp(prefix="days-", dir=scratch))
+    df = spark.createDataFrame(rows, "day date, n int")
+    _, stored = registry.write_version("retail_gold.days", df, date_col="day")
+    assert stored.dtypes == df.dtypes and stored.collect() == df.collect()

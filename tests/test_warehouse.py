@@ -15,7 +15,7 @@ from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, table_path
 from larder.sources.registry import Registry
-from larder.sources.sinks import TableStore, read_table
+from larder.sources.sinks import read_table
 from tests.conftest import data_folder
 
 CTX = RunContext()
@@ -93,16 +93,29 @@ def test_incremental_refresh_equals_full_rebuild_and_keeps_other_days(spark, scr
     assert _rows(stored) == _rows(full)
 
 
-def test_merge_equals_rebuild_and_rerun_is_a_no_op(spark, scratch):
+def _part_files(path):
+    return {part: sorted(os.listdir(os.path.join(path, part))) for part in os.listdir(path) if part.startswith("part=")}
+
+
+def test_merge_equals_rebuild_and_a_rerun_writes_nothing(spark, scratch):
     raw = Feeds(spark, data_folder("odd")).customers
     cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     before = F.col("_ingested_at") < F.lit(cutoff)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
-    warehouse.write_initial_customers(store, raw.where(before), CTX.as_of)
-    once = warehouse.merge_customer_updates(store, raw.where(~before), CTX.as_of).drop(warehouse.RAW_VERSION)
-    twice = warehouse.merge_customer_updates(store, raw.where(~before), CTX.as_of).drop(warehouse.RAW_VERSION)
-    rebuilt = silver.stg_customers(raw, CTX.as_of)
-    assert _rows(once) == _rows(twice) == _rows(rebuilt.select(*once.columns))
+    path = tempfile.mkdtemp(prefix="merge-", dir=scratch) + "/customers"
+    warehouse.write_current_customers(raw.where(before), path, CTX.as_of)
+    assert warehouse.merge_customer_updates(raw.where(~before), path, CTX.as_of) > 0
+    files = _part_files(path)
+    assert warehouse.merge_customer_updates(raw.where(~before), path, CTX.as_of) == 0
+    assert warehouse.merge_customer_updates(raw.where(before), path, CTX.as_of) == 0  # older versions lose
+    assert _part_files(path) == files
+    later = CTX.as_of + dt.timedelta(days=40)
+    for as_of in (CTX.as_of, later):
+        rebuilt = silver.stg_customers(raw, as_of)
+        assert _rows(warehouse.read_current_customers(spark, path, as_of).select(*rebuilt.columns)) == _rows(rebuilt)
+
+    newest = raw.where("customer_id IS NOT NULL").limit(1).withColumn("_ingested_at", F.lit(dt.datetime(2030, 1, 1)))
+    assert warehouse.merge_customer_updates(newest, path, CTX.as_of) == 1
+    assert sum(files[part] != now for part, now in _part_files(path).items()) == 1
 
 
 def test_bronze_reload_appends_nothing(spark, scratch):
@@ -132,3 +145,32 @@ def test_malformed_landed_rows_are_quarantined(spark, scratch):
     assert (result["rows_read"], result["rows_appended"], result["rows_quarantined"]) == (3, 1, 2)
     kept = bronze_io.read_bronze(spark, layer, "stores").collect()
     assert [r["store_id"] for r in kept] == ["S1"]
+
+
+def test_a_load_that_dies_before_its_entry_lands_rows_once(spark, scratch, monkeypatch):
+    layer = bronze_io.Bronze(tempfile.mkdtemp(prefix="bronze-crash-", dir=scratch))
+    path = table_path(data_folder("sf0.001"), "raw_stores")
+    with monkeypatch.context() as broken:
+        broken.setattr(bronze_io, "MANIFEST_DDL", "no such type")
+        broken.setattr(bronze_io, "manifest", lambda spark, _: spark.createDataFrame([], "feed string, batch_id string"))
+        with pytest.raises(Exception):
+            bronze_io.load_bronze(spark, layer, "stores", path)
+    assert len(os.listdir(layer.table("stores"))) == 1  # its rows are there, but no entry lists them
+    assert [bronze_io.load_bronze(spark, layer, "stores", path)["rows_appended"] for _ in range(2)] == [54, 0]
+    landed = Feeds(spark, data_folder("sf0.001")).stores
+    assert _rows(bronze_io.read_bronze(spark, layer, "stores")) == _rows(landed)
+
+
+def test_misfit_parquet_rows_are_quarantined(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="landed-parquet-", dir=scratch)
+    stores = Feeds(spark, data_folder("sf0.001")).stores
+    # made up for the test: text where a number belongs
+    text = F.when(F.col("store_id") == "S001", F.lit("lots")).otherwise(F.col("square_footage").cast("string"))
+    stores.withColumn("square_footage", text).write.parquet(f"{folder}/stores")
+    layer = bronze_io.Bronze(f"{folder}/bronze")
+    found = bronze_io.load_bronze(spark, layer, "stores", f"{folder}/stores")
+    bad = stores.where("store_id = 'S001'").count()
+    assert (found["rows_read"], found["rows_appended"], found["rows_quarantined"]) == (54, 54 - bad, bad)
+    kept = bronze_io.read_bronze(spark, layer, "stores")
+    assert kept.dtypes == stores.dtypes and _rows(kept) == _rows(stores.where("store_id IS DISTINCT FROM 'S001'"))
+    assert all('"square_footage":"lots"' in r["_delivered"] for r in bronze_io.read_quarantine(spark, layer, "stores").collect())
