@@ -7,7 +7,6 @@ import json
 import tempfile
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.money import exact_ratio
