@@ -64,3 +64,29 @@ def inventory_valuation(inventory: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(qty * F.col("list_price")).cast("decimal(38,2)").alias("retail_value"),
         F.count_if(F.col("unit_cost").isNull()).cast("long").alias("pairs_without_cost"),
     )
+
+
+def stock_turnover_by_category(stock: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold over average stock per first-level category and month.
+
+    Average stock is all stock counted in the month over the number of days with a count. Products without
+    a record or a category form one NULL group. Turnover is NULL unless the average is above zero.
+    """
+    categories = products.select("product_id", "category_l1")
+
+    def monthly(rows: DataFrame, day: str, *totals: "F.Column") -> DataFrame:
+        return rows.join(categories, "product_id", "left").groupBy("category_l1", F.trunc(day, "month").alias("month")).agg(*totals)
+
+    counted = stock.where("snapshot_date IS NOT NULL AND stock_on_hand IS NOT NULL")
+    average = F.sum("stock_on_hand").cast("double") / F.count_distinct("snapshot_date")
+    held = monthly(counted, "snapshot_date", average.alias("avg_stock"))
+    sold = monthly(lines, "transaction_date", F.sum("quantity").alias("sold")).toDF("category", "sale_month", "sold")
+    same = held["category_l1"].eqNullSafe(sold["category"]) & (held["month"] == sold["sale_month"])
+    units = F.coalesce("sold", F.lit(0)).cast("long")
+    return held.join(sold, same, "left").select(
+        "category_l1",
+        "month",
+        units.alias("units_sold"),
+        "avg_stock",
+        F.when(F.col("avg_stock") > 0, units / F.col("avg_stock")).alias("turnover"),
+    )

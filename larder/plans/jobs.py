@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 import larder
 from larder.config import RunContext, new_run_dir, shared_root
 from larder.functions import exact_ratio
-from larder.plans import baskets, customers, gold, governance, inventory, quality, reports, restatement, silver, silver_views, warehouse
+from larder.plans import baskets, customers, gold, governance, inventory, opening, quality, reports, restatement, silver, silver_views, warehouse
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, files_mark, table_path
@@ -384,6 +384,12 @@ def year_to_date_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.year_to_date_revenue(Models(spark, root).daily)
 
 
+def store_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
+    """In-store sales of every weekday and hour beside the store's opening time."""
+    m = Models(spark, root)
+    return opening.store_quiet_hours(m.transactions, m.feeds.table("store_opening_hours"))
+
+
 def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue as known at each month's closing and today."""
     return restatement.month_close_restatement(Feeds(spark, root).transactions)
@@ -477,6 +483,13 @@ def days_of_stock_cover(spark: SparkSession, root: str) -> DataFrame:
     return inventory.days_of_stock_cover(m.latest_inventory, m.transactions)
 
 
+def stock_turnover_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over average stock per category and month, earlier snapshots included."""
+    m = Models(spark, root)
+    stock = silver.stg_inventory(m.feeds.inventory.unionByName(m.feeds.table("raw_inventory_history")))
+    return inventory.stock_turnover_by_category(stock, m.transactions, m.products)
+
+
 def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Stock value per store at cost and list price at the latest snapshot."""
     m = Models(spark, root)

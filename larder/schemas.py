@@ -165,3 +165,8 @@ FEEDS: dict[str, tuple[str, T.StructType, tuple[str, ...] | None]] = {
 TABLE_SCHEMAS: dict[str, T.StructType] = {table: schema for table, schema, _ in FEEDS.values()}
 TABLE_SCHEMAS["pos_events"] = POS_EVENTS
 TABLE_SCHEMAS["fx_rates"] = FX_RATES
+TABLE_SCHEMAS["raw_inventory_history"] = RAW_INVENTORY
+# Opening spans in minutes since midnight, UTC; Sunday is day 1.
+TABLE_SCHEMAS["store_opening_hours"] = _struct(
+    [("store_id", T.StringType()), *[(name, T.LongType()) for name in ("day_of_week", "opens_minute", "closes_minute")]]
+)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 RAW_TABLES = (
     "raw_transactions", "raw_customers", "raw_products", "raw_stores", "raw_inventory", "pos_events", "fx_rates", "customer_changes",
+    "store_opening_hours", "raw_inventory_history",
 )
 
 
