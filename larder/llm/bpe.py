@@ -9,6 +9,7 @@ does not cost the square of its length.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import re
@@ -21,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from larder.llm.tables import free_name
 
@@ -46,6 +48,7 @@ class WordBpe:
     """
 
     def __init__(self, tokenizer_json: str):
+        self.spec = tokenizer_json
         spec = json.loads(tokenizer_json)
         model, steps = spec["model"], (spec["normalizer"] or {}).get("normalizers", [])
         splitter = spec["pre_tokenizer"]["pretokenizers"][0] if "pretokenizers" in spec["pre_tokenizer"] else {}
@@ -152,11 +155,26 @@ class WordBpe:
         for i, piece in enumerate(pieces):
             if i % 2:
                 found.append(piece)
+            elif not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in set(piece)):
+                found += self._split_by_library(piece)
             else:
                 # Lower case is taken character by character, so a final sigma gets no form of its own.
                 found += self.words.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
         return found
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.spec)
+
+    def _split_by_library(self, piece: str) -> list[str]:
+        """The words of a text with characters that are newer than Python's Unicode data.
+
+        Which of them are letters, and what their lower case is, only the tokenizer library can tell. It is
+        several times slower, so other texts do without it.
+        """
+        plain = self.library.normalizer.normalize_str(piece)
+        return [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The token ids of each text."""
         split = [self.split(text) for text in texts]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,9 @@ from larder.llm.tables import free_name, freeze
 from larder.llm.words import ALPHANUMERIC, in_groups
 
 WINDOW = 10
-# Windows held in one broadcast: about 100 bytes each, so some 200 MB at most.
-MAX_BROADCAST_WINDOWS = 2_000_000
+# Most bytes of windows in one broadcast; the driver and each Python worker hold about one and a half times as many.
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 24  # of a window's hash, and of where its words and its item's id end
 
 HIT_TYPE = pa.struct(
     [
@@ -62,23 +64,30 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 @dataclass
 class WindowSet:
-    """Test windows by length: sorted hashes, a bitmap that rules out most other windows, and the words."""
+    """Test windows by length: a table sorted by hash, its hashes, and a bitmap that rules out most other windows."""
 
+    tables: dict[int, pa.Table]
     hashes: dict[int, np.ndarray]
     bitmaps: dict[int, np.ndarray]
-    items: dict[tuple[int, int, bytes], list[str]]
 
     @classmethod
-    def build(cls, rows: list) -> WindowSet:
-        items: dict[tuple[int, int, bytes], list[str]] = {}
-        for row in rows:
-            items.setdefault((row["n"], row["hash"], bytes(row["words"])), []).append(row["item"])
-        hashes, bitmaps = {}, {}
-        for n in sorted({key[0] for key in items}):
-            hashes[n] = np.unique(np.array([h for m, h, _ in items if m == n], np.int64).view(np.uint64))
+    def build(cls, rows: pa.Table) -> WindowSet:
+        tables, hashes, bitmaps = {}, {}, {}
+        for n in sorted(rows["n"].unique().to_pylist()):
+            own = rows.filter(pc.equal(rows["n"], n))
+            keys = own["hash"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            tables[n] = own.select(["words", "item"]).take(order).combine_chunks()
+            hashes[n] = keys[order]
             bitmaps[n] = np.zeros(1 << 22, bool)
             bitmaps[n][hashes[n] >> np.uint64(42)] = True
-        return cls(hashes, bitmaps, items)
+        return cls(tables, hashes, bitmaps)
+
+    def items(self, n: int, key: np.uint64, words: bytes) -> list[str]:
+        """The ids of the items that hold exactly these ``n`` words."""
+        first, last = (int(np.searchsorted(self.hashes[n], key, side)) for side in ("left", "right"))
+        same = self.tables[n].slice(first, last - first)
+        return same.filter(pc.equal(same["words"], pa.scalar(words, same["words"].type)))["item"].to_pylist()
 
     def hits(self, words) -> Iterator[tuple[int, int, list[str]]]:
         """(first word, number of words, items) of every verified occurrence."""
@@ -86,9 +95,12 @@ class WindowSet:
             seen = words.windows(n)
             maybe = np.flatnonzero(self.bitmaps[n][seen >> np.uint64(42)])
             maybe = maybe[np.isin(seen[maybe], known)]
+            told: dict[bytes, list[str]] = {}
             for at in maybe[words.complete(n)[maybe]].tolist():
-                items = self.items.get((n, int(seen[at].astype(np.int64)), words.join(at, n)))
-                if items:
+                window = words.join(at, n)
+                if window not in told:
+                    told[window] = self.items(n, seen[at], window)
+                if items := told[window]:
                     yield at, n, items
 
 
@@ -103,24 +115,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def mark_hits(docs: DataFrame, benchmark: DataFrame, into: str, window: int = WINDOW,
-              max_windows: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
+              max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add the struct column ``into`` to every document.
 
     ``n_words`` and ``n_hit`` count the words and those inside any occurrence of a test window,
     ``items`` are the distinct ids of the items found, and ``spans`` the hit word ranges
     (first word, word after the last). A NULL text has no words. Repeated rows are marked alike.
 
-    More than ``max_windows`` test windows are broadcast and scanned in several passes; the
-    result is the same.
+    Test windows of more than ``max_bytes`` in all are broadcast and scanned in several passes; the
+    result is the same. A window that very many items share may be spread over several passes.
     """
     spark = docs.sparkSession
     windows = freeze(item_windows(benchmark, window))
-    passes = max(1, -(-windows.count() // max_windows))
+    size = F.octet_length("words") + F.octet_length("item") + ROW_BYTES
+    passes = max(1, -(-(windows.agg(F.sum(size.cast("long"))).first()[0] or 0) // max_bytes))
     empty = "named_struct('n_words', 0L, 'n_hit', 0L, 'items', array(), 'spans', array())"
     marked = docs.withColumn(into, F.expr(empty).cast(HIT_DDL))
     raw = free_name(marked, "raw_text")
     for part in range(passes):
-        rows = windows.where(F.pmod("hash", F.lit(passes)) == part).collect()  # at most about max_windows
+        rows = windows.where(F.pmod(F.xxhash64("hash", "item"), F.lit(passes)) == part).toArrow()  # about max_bytes
         known = spark.sparkContext.broadcast(WindowSet.build(rows))
         ready = marked.withColumn(raw, F.col("text").cast("binary"))
         marked = ready.mapInArrow(_scan(known, raw, into), marked.schema)

@@ -12,6 +12,7 @@ results are measured on the original vectors in double precision.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,17 +39,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def pack_points(vectors: DataFrame) -> DataFrame:
-    """Number the usable rows of ``vectors`` (vec_id, embedding) and pack them for numpy.
+def pack_points(vectors: DataFrame) -> list[DataFrame]:
+    """Number the usable rows of ``vectors`` (vec_id, embedding) and pack them for numpy, one table per vector length.
 
-    Returns ``node``, ``vec_id``, ``exact`` (little-endian doubles) and ``rough`` (see :func:`_shrink`). All vectors must be of one length; if some are not, those of the most
-    frequent length take part.
+    The tables hold ``node``, ``vec_id``, ``exact`` (little-endian doubles) and ``rough`` (see :func:`_shrink`).
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(usable(F.col("v")))
     rows = freeze(rows.withColumn("node", F.monotonically_increasing_id()))
-    lengths = rows.groupBy(F.size("v").alias("length")).agg(F.count(F.lit(1)).alias("n"))
-    common = lengths.orderBy(F.desc("n"), "length").first()
-    length = common["length"] if common else 0
+    lengths = [row[0] for row in rows.select(F.size("v").alias("length")).distinct().orderBy("length").collect()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,8 +54,11 @@ def pack_points(vectors: DataFrame) -> DataFrame:
             packed = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (exact, _shrink(exact))]
             yield pa.RecordBatch.from_arrays([batch["node"], batch["vec_id"], *packed], names=["node", "vec_id", "exact", "rough"])
 
-    packed = rows.where(F.size("v") == length).select("node", F.col("vec_id").cast("long").alias("vec_id"), "v")
-    return freeze(packed.mapInArrow(pack, "node bigint, vec_id bigint, exact binary, rough binary"))
+    def packed(length: int) -> DataFrame:
+        own = rows.where(F.size("v") == length).select("node", F.col("vec_id").cast("long").alias("vec_id"), "v")
+        return freeze(own.mapInArrow(pack, "node bigint, vec_id bigint, exact binary, rough binary"))
+
+    return [packed(length) for length in lengths or [0]]
 
 
 def _shrink(exact: np.ndarray) -> np.ndarray:
@@ -207,9 +208,13 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance. Equal distances
     are ranked by vec_id. Rows that repeat a vector or an id are candidates of their own. Vectors that are
-    NULL, zero, or hold NULL or non-finite components take no part.
+    NULL, zero, or hold NULL or non-finite components take no part. Vectors of different lengths have no
+    distance, so each length is searched by itself.
     """
-    points = pack_points(vectors)
+    return functools.reduce(DataFrame.union, [_nearest(points, every, k) for points in pack_points(vectors)])
+
+
+def _nearest(points: DataFrame, every: int, k: int) -> DataFrame:
     graph = build_graph(points)
     asked = points.where(F.col("vec_id") % every == 0)
     found = search(points, graph, asked.select(F.col("node").alias("query"), F.col("exact").alias("sought")))

@@ -46,20 +46,20 @@ def rule_folder() -> str:
 def write_digests(rules: Iterable[Rule], folder: str) -> str:
     """Write the rules to one file in ``folder`` and return its path.
 
-    Layout, all little-endian unsigned 64-bit until the strings: number of rules, number
-    of distinct path lengths, those lengths, the sorted digests, the end of each rule's
-    string, then the strings ``host \\0 path \\0 verdict`` in UTF-8, in digest order.
+    Layout, all little-endian unsigned 64-bit until the strings: number of rules, of distinct
+    host lengths and of distinct path lengths, those lengths, the sorted digests, the end of
+    each rule's string, then the strings ``host \\0 path \\0 verdict`` in UTF-8, in digest order.
     """
     found: dict[tuple[str, str], str] = {}
     for rule in rules:
         if found.setdefault((rule.host, rule.path), rule.verdict) != rule.verdict:
             raise ValueError(f"two verdicts for {rule.host}{rule.path}")
     keyed = sorted((digest(host, path), f"{host}\0{path}\0{verdict}".encode()) for (host, path), verdict in found.items())
-    lengths = sorted({len(path) for _, path in found})
+    hosts, paths = (sorted({len(key[i]) for key in found}) for i in (0, 1))
     ends = np.cumsum([len(text) for _, text in keyed], dtype="<u8")
     target = os.path.join(folder, f"url-rules-{uuid.uuid4().hex}.bin")
     with open(target, "wb") as out:
-        out.write(np.array([len(keyed), len(lengths), *lengths], "<u8").tobytes())
+        out.write(np.array([len(keyed), len(hosts), len(paths), *hosts, *paths], "<u8").tobytes())
         out.write(np.array([key for key, _ in keyed], "<u8").tobytes())
         out.write(ends.tobytes())
         for _, text in keyed:
@@ -76,11 +76,13 @@ class DigestArray:
 
     def __init__(self, path: str):
         whole = np.memmap(path, "u1", "r")
-        n, k = (int(x) for x in whole[:16].view("<u8"))
-        head = whole[: 8 * (2 + k + 2 * n)].view("<u8")
-        self.path_lengths = [int(x) for x in head[2 : 2 + k]]
-        self.digests = head[2 + k : 2 + k + n]
-        self.ends = head[2 + k + n : 2 + k + 2 * n]
+        n, hosts, paths = whole[:24].view("<u8").tolist()
+        start = 3 + hosts + paths
+        head = whole[: 8 * (start + 2 * n)].view("<u8")
+        self.host_lengths = head[3 : 3 + hosts].tolist()
+        self.path_lengths = head[3 + hosts : start].tolist()
+        self.digests = head[start : start + n]
+        self.ends = head[start + n :]
         self.text = whole[head.nbytes :]
 
     def find(self, keys: list[tuple[str, str]]) -> list[str | None]:
@@ -105,16 +107,16 @@ class DigestArray:
         return bytes(self.text[start : int(self.ends[i])]).decode().split("\0")
 
 
-def candidates(host: str, path: str, path_lengths: list[int]) -> Iterator[tuple[str, str]]:
+def candidates(host: str, path: str, host_lengths: list[int], path_lengths: list[int]) -> list[tuple[str, str]]:
     """Every rule key that could fit the url: host suffixes at label ends with path prefixes.
 
+    Only lengths that some rule has are tried, so a host of very many labels costs no more than others.
     The longest key comes first, and of equally long ones that with the longer host.
     """
-    hosts = [host]
-    while "." in hosts[-1]:
-        hosts.append(hosts[-1].split(".", 1)[1])
+    starts = [len(host) - n for n in host_lengths if n <= len(host)]
+    hosts = [host[at:] for at in starts if at == 0 or host[at - 1] == "."]
     keys = [(h, path[:n]) for h in hosts for n in path_lengths if n <= len(path)]
-    return iter(sorted(keys, key=lambda k: (-len(k[0]) - len(k[1]), -len(k[0]))))
+    return sorted(keys, key=lambda k: (-len(k[0]) - len(k[1]), -len(k[0])))
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: Iterable[Rule], otherwise: str = "allow") -> DataFrame:
@@ -139,16 +141,13 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Iterable[Rule], oth
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = DigestArray(SparkFiles.get(name))
         for batch in batches:
-            keys, owner = [], []
-            for i, (host, path) in enumerate(zip(batch["host"].to_pylist(), batch["path"].to_pylist())):
-                found = list(candidates(host, path, known.path_lengths))
-                keys += found
-                owner += [i] * len(found)
-            rule: list[str | None] = [None] * batch.num_rows
-            verdict = [otherwise] * batch.num_rows
-            for i, key, said in zip(owner, keys, known.find(keys)):
-                if said is not None and rule[i] is None:
-                    rule[i], verdict[i] = "".join(key), said
+            urls = zip(batch["host"].to_pylist(), batch["path"].to_pylist())
+            fitting = [candidates(host, path, known.host_lengths, known.path_lengths) for host, path in urls]
+            keys = list(dict.fromkeys(key for found in fitting for key in found))
+            said = {key: verdict for key, verdict in zip(keys, known.find(keys)) if verdict is not None}
+            first = [next((key for key in found if key in said), None) for found in fitting]
+            rule = [key and "".join(key) for key in first]
+            verdict = [said.get(key, otherwise) for key in first]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(rule, pa.string()), pa.array(verdict, pa.string())],
                 names=["page_id", "host", "path", "rule", "verdict"],

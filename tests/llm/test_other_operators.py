@@ -33,6 +33,7 @@ def test_longest_fitting_rule_judges_a_url(spark):
         "x://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "x://w.example.com/de/a?b": ("w.example.com", "/de/a", "example.com/de/", "block"),
         "x://a.org/fr/://b": ("a.org", "/fr/://b", "org/fr/", "allow"),
+        "x://" + "a." * 50_000 + "net/b": ("a." * 50_000 + "net", "/b", "net/", "block"),
         "no host": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -47,7 +48,7 @@ def test_nearest_vectors_of_a_small_table_are_exact(spark):
     rng = random.Random(3)
     vectors = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(60)]
     table = [(i, v) for i, v in enumerate(vectors)] + [(100, vectors[7]), (200, None), (300, [0.0] * 8), (400, [float("nan")] * 8)]
-    table += [(500, [None] * 8), (None, vectors[3]), (7, vectors[7]), (600, [1.0])]
+    table += [(500, [None] * 8), (None, vectors[3]), (7, vectors[7]), (600, [1.0]), (700, [3.0, 4.0]), (701, [3.0, 5.0])]
     df = spark.createDataFrame([(*row, 1) for row in table], "vec_id bigint, embedding array<float>, rank int")
     found = neighbours.nearest_neighbours(df).orderBy("query_id", "rank").collect()
     usable = [(i, np.array(v, np.float32).astype(float)) for i, v in table[:61] + table[65:67]]
@@ -57,6 +58,7 @@ def test_nearest_vectors_of_a_small_table_are_exact(spark):
         own = [r for r in found if r.query_id == query]
         assert [(r["rank"], -1 if r.vec_id is None else r.vec_id) for r in own] == [(k + 1, i) for k, (_, i) in enumerate(sorted(others)[:10])]
         np.testing.assert_allclose([r.score for r in own], [d for d, _ in sorted(others)[:10]])
+    assert [tuple(r) for r in found if r.query_id in (600, 700)] == [(700, 1, 701, 1.0)]  # only equal lengths compare
     assert neighbours.nearest_neighbours(df.limit(0)).count() == 0
 
 

@@ -120,7 +120,7 @@ def test_benchmark_windows_are_found_in_one_pass_or_several(spark, docs, none):
         expected[(row[0], len(own), len(hit), len(found), digest, bool(hit))] += 1
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     assert rows(decontaminate.contamination_report(docs, benchmark)) == expected
-    few = decontaminate.mark_hits(docs, benchmark, "marks", max_windows=4).select("doc_id", "marks.n_words", "marks.n_hit")
+    few = decontaminate.mark_hits(docs, benchmark, "marks", max_bytes=300).select("doc_id", "marks.n_words", "marks.n_hit")
     assert rows(few) == Counter({k[:3]: 0 for k in expected} | Counter(k[:3] for k in expected.elements()))
     kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == sum(n for k, n in expected.items() if not k[5])
@@ -136,6 +136,10 @@ def test_word_encoding_equals_the_tokenizer_library(docs, none):
     for text, ids in zip(texts, own.encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == expected and own.decode(ids) == library.decode(expected, skip_special_tokens=False)
+    every = [c for c in map(chr, range(0x110000)) if not "\ud800" <= c <= "\udfff"]
+    for at in range(0, len(every), 1000):
+        text = " ".join(f"a{c}1" for c in every[at : at + 1000])
+        assert next(own.encode([text])).tolist() == library.encode(text, add_special_tokens=False).ids, hex(at)
     assert rows(bpe.encoding_digests(docs, spec).select("doc_id", "n_tokens")) == Counter(
         (r[0], len(library.encode(r[1] or "", add_special_tokens=False).ids)) for r in ROWS
     )
