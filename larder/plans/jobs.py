@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import larder
-from larder.config import RunContext, new_run_dir, shared_root
+from larder.config import RunContext, ensure_checkpoint_dir, new_run_dir, shared_root
 from larder.functions import exact_ratio
-from larder.plans import baskets, customers, gold, governance, inventory, opening, quality, reports, restatement, silver, silver_views, warehouse
+from larder.plans import baskets, customers, forecast, gold, governance, inventory, opening, quality, reports, restatement, silver, silver_views, warehouse
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, files_mark, table_path
@@ -395,6 +395,15 @@ def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     return restatement.month_close_restatement(Feeds(spark, root).transactions)
 
 
+def forecast_store_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Expected baskets of every store for each day of December 2024, from what was loaded before."""
+    first_day, last_day = dt.date(2024, 12, 1), dt.date(2024, 12, 31)
+    midnight = int(dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc).timestamp())
+    loaded = Feeds(spark, root).transactions.where(F.col("_ingested_at") < F.timestamp_seconds(F.lit(midnight)))
+    ensure_checkpoint_dir(spark)
+    return forecast.forecast_store_baskets(spark, silver.stg_transactions(loaded), first_day, last_day)
+
+
 # ------------------------------------------------------------- customer reports
 
 

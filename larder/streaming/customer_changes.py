@@ -48,7 +48,9 @@ def apply_customer_changes(
     rejected = _run_file_sink(
         changes.where(~applies()), f"{base}/quarantine", f"{base}/_checkpoints/quarantine", "customer_quarantine"
     )
-    schema = _run_changelog(deciding_changes(changes), f"{base}/customers", f"{base}/_checkpoints/customers", "customers")
+    schema = _run_changelog(
+        deciding_changes(changes), f"{base}/customers", f"{base}/_checkpoints/customers", "customers", ["customer_id"]
+    )
     rejected.awaitTermination()
     current = read_changelog(spark, f"{base}/customers", ["customer_id"], DECIDING_COLUMNS, schema)
     return current.where("op <> 'delete'").drop("op")

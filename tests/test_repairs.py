@@ -47,8 +47,9 @@ def test_a_sale_with_a_future_date_does_not_end_other_hours(spark, scratch):
         row = spark.createDataFrame([_event(i, _sale(transaction_id=f"T{i}", transaction_timestamp=when))], POS_EVENTS)
         row.coalesce(1).write.mode("append").parquet(f"{base}/in")
     stream = pos.read_message_stream(spark, f"{base}/in", max_files_per_trigger=1)
-    pos._run_changelog(pos.hourly_store_revenue(stream), f"{base}/out", f"{base}/ckpt", "future_sale")
-    found = pos.read_changelog(spark, f"{base}/out", ["store_id", "window_start"], pos.HOURLY_COLUMNS)
+    keys = ["store_id", "window_start"]
+    schema = pos._run_changelog(pos.hourly_store_revenue(stream), f"{base}/out", f"{base}/ckpt", "future_sale", keys)
+    found = pos.read_changelog(spark, f"{base}/out", keys, pos.HOURLY_COLUMNS, schema)
     assert found.agg(F.sum("lines")).first()[0] == 4
 
 
