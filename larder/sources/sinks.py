@@ -72,11 +72,16 @@ def publish_clustered(
     """Store rows with like values of ``cols`` together (by day first when ``date_col`` is given).
 
     Parquet keeps min/max statistics per file and row group, so readers
-    filtering on these columns skip everything outside their range.
+    filtering on these columns skip everything outside their range. The files
+    of a large day hold ranges that do not overlap. For that Spark samples
+    ``df`` first, which computes it once more: pass a stored table if it is costly.
     """
-    if date_col:
-        return publish_partitioned(df, path, date_col, cols)
-    return publish_table(df, path, cols)
+    if not date_col:
+        return publish_table(df, path, cols)
+    keys = [date_col, *cols]
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    return read_table(df.sparkSession, path, df.columns)
 
 
 def publish_table(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:

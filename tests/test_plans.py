@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.config import new_run_dir
 from larder.operators.neighbours import with_neighbours
 from larder.plans import jobs, reports
 from larder.plans.reference_sql import BY_QUERY
-from larder.sources.sinks import publish_partitioned
+from larder.sources.sinks import publish_clustered, publish_partitioned
 from tests.conftest import data_folder
 from tests.plan_text import plan_text
 
@@ -62,3 +63,20 @@ def test_neighbour_windows_run_per_range_partition_not_per_key(spark):
     plan = plan_text(with_neighbours(df, "k", "t", ["v"], partitions=2))
     assert "hashpartitioning(_part" in plan
     assert "hashpartitioning(k#" not in plan
+
+
+def test_files_of_a_large_day_hold_separate_store_ranges(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "if(id % 10 = 0, date'2024-01-01', date'2024-01-02') AS day", "concat('S', lpad(hash(id) % 50 + 50, 3, '0')) AS store_id"
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so that this small table gets several files
+    try:
+        stored = publish_clustered(rows, new_run_dir(spark, "clustered") + "/sales", ["store_id"], "day")
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    files = stored.where("day = '2024-01-02'").groupBy(F.input_file_name()).agg(F.min("store_id"), F.max("store_id"))
+    ranges = sorted((low, high) for _, low, high in files.collect())
+    assert len(ranges) > 1 and all(one[1] < other[0] for one, other in zip(ranges, ranges[1:]))
