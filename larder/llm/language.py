@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from larder.llm.tables import free_name
 
 PROFILE = 400
-# Labelled documents whose texts make up one language's profile, chosen by a hash of the id.
-TRAINING_DOCUMENTS = 2000
 UNDETERMINED = "und"
 # A text must score this share of what is usual in its language. Related languages reach about half.
 LEAST_SHARE = 0.55
@@ -86,20 +84,13 @@ class Profiles:
         return self.languages[best], 1 - float(apart[best]) / (PROFILE * len(own))
 
 
-def _pick(labelled: DataFrame, documents: int) -> DataFrame:
-    """``lang`` and ``text`` of about ``documents`` rows of each language that have both.
-
-    They are picked by a hash of the row, so every part of the table has the same chance.
-    """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    chance = (F.xxhash64("doc_id", "lang").bitwiseAND(0xFFFFFF) / float(1 << 24)) * F.col("size")
-    # One row for each language is broadcast; otherwise all texts would move to a task for each language.
-    return labelled.join(F.broadcast(sizes), "lang").where(chance < documents).select("lang", "text")
+def _labelled(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of all documents that have both."""
+    return docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
 
 
-def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Profiles:
-    """Count n-grams over about ``documents`` texts of each ``lang`` and keep each language's most frequent ones.
+def learn_profiles(docs: DataFrame) -> Profiles:
+    """Count n-grams over all texts of each ``lang`` and keep each language's most frequent ones.
 
     Rows without a text or a language teach nothing.
     """
@@ -115,7 +106,7 @@ def learn_profiles(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
                     {"language": pa.array([language] * len(values)), "gram": values.astype(np.int64), "n": totals}
                 )
 
-    totals = _pick(labelled, documents).mapInArrow(count, GRAM_DDL).groupBy("language", "gram").agg(F.sum("n").alias("n"))
+    totals = _labelled(docs).mapInArrow(count, GRAM_DDL).groupBy("language", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     top = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROFILE)
     profiles: dict[str, list[int]] = {}
@@ -156,13 +147,13 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     )
 
 
-def least_scores(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> dict[str, float]:
-    """The score that a text needs in each language, from labelled documents that taught nothing.
+def least_scores(docs: DataFrame) -> dict[str, float]:
+    """The score that a text needs in each language, from all labelled documents that taught nothing.
 
     It is LEAST_SHARE of their median score, or less where more than one in a hundred of them would miss that.
     """
-    profiles = learn_profiles(labelled.where(~held_out()), documents)
-    found = identify(_pick(labelled.where(held_out()), documents), profiles, "found").where("found.language = lang")
+    profiles = learn_profiles(docs.where(~held_out()))
+    found = identify(_labelled(docs.where(held_out())), profiles, "found").where("found.language = lang")
     usual = found.groupBy("lang").agg(F.percentile_approx("found.score", [0.01, 0.5]).alias("score"))
     return {row["lang"]: min(row["score"][0], LEAST_SHARE * row["score"][1]) for row in usual.collect()}
 

@@ -177,6 +177,14 @@ def test_languages_of_held_out_documents(spark, none):
     assert language.keep_identified(docs).count() == docs.count()
 
 
+def test_every_labelled_document_teaches(spark):
+    # made-up texts: ten long ones among 6,000 short ones, each with a letter of its own
+    long = {i * 599: "bdfghklmnp"[i] * 3 + " " for i in range(10)}
+    rows = [(i, "xx", long[i] * 9000 if i in long else "a") for i in range(6000)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"))
+    assert all(set(language.grams(text)[0]) <= set(profiles.grams) for text in long.values())
+
+
 def test_only_texts_in_the_languages_of_the_labels_stay(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     rng = random.Random(2)
