@@ -37,6 +37,7 @@ from larder.operators import (
     share_of_rows,
     stamp_run,
 )
+from larder.sources.sinks import by_day
 
 # Storage layout of each gold table: (date partition column or None, row order).
 LAYOUTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
@@ -50,6 +51,10 @@ LAYOUTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
 }
 
 
+# Tables whose models already place each day's rows together.
+PLACED = {"fct_sales"}
+
+
 def identified(lines: DataFrame) -> DataFrame:
     """Lines of identified buyers: guests have a NULL or empty customer id."""
     c = F.col("customer_id")
@@ -255,6 +260,21 @@ def fct_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataF
     )
 
 
+# Attribute tables of up to this many rows are joined where the sale lines are.
+SMALL_DIMENSION = 1_000_000
+
+
+def fct_sales_by_day(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The line-item fact with the rows of a day placed together, ready to be stored by day.
+
+    The fact's rows are more than twice as wide as the lines they come from. With small dimensions
+    the lines move to their days first and get their attributes there, so no wide row is shuffled.
+    """
+    if all(d.limit(SMALL_DIMENSION + 1).count() <= SMALL_DIMENSION for d in (products, stores)):
+        return fct_sales(by_day(lines, "transaction_date"), F.broadcast(products), F.broadcast(stores))
+    return by_day(fct_sales(lines, products, stores), "transaction_date")
+
+
 def fct_daily_sales(sales: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Daily aggregate per date, store, region and channel, read from the line fact.
 

@@ -77,15 +77,15 @@ class Registry:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {queries[name]}")
 
     def write_version(
-        self, name: str, df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None
+        self, name: str, df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None, placed: bool = False
     ) -> tuple[str, DataFrame]:
         """Store ``df`` as a new version of a table, which readers see once its query is published.
 
-        Returns the query and the stored rows.
+        Rows that are ``placed`` by day already are not moved again. Returns the query and the stored rows.
         """
         stamp = dt.datetime.now(tz=dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         path = f"{self.folder(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-        write_table(df, path, order_by, date_col)
+        write_table(df, path, order_by, date_col, placed=placed)
         typed = {f.name: f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema}
         # Folder names keep no type, so a table of NULL days alone would have none.
         columns = ", ".join(typed[c].format(f"`{c}`") if c == date_col else f"`{c}`" for c in df.columns)

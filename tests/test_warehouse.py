@@ -17,6 +17,7 @@ from larder.sources.feeds import Feeds, table_path
 from larder.sources.registry import Registry
 from larder.sources.sinks import read_table
 from tests.conftest import data_folder
+from tests.plan_text import plan_text
 
 CTX = RunContext()
 
@@ -65,6 +66,18 @@ def test_failed_refresh_leaves_previous_tables(spark, scratch, monkeypatch, brok
     assert spark.table("retail_gold.fct_sales").count() > 0 and spark.table(warehouse.HISTORY).count() == 5
 
 
+def test_sale_lines_move_to_their_days_before_they_get_attributes(spark, monkeypatch):
+    feeds = Feeds(spark, data_folder("odd"))
+    models = silver.stg_transactions(feeds.transactions), silver.stg_products(feeds.products), silver.stg_stores(feeds.stores)
+    placed = gold.fct_sales_by_day(*models)
+    plan = plan_text(placed, "simple")  # what runs first comes last
+    assert plan.count("REBALANCE_PARTITIONS") == 1 and plan.rindex("LeftOuter") < plan.index("REBALANCE_PARTITIONS")
+    expected = _rows(gold.fct_sales(*models))
+    assert _rows(placed) == expected
+    monkeypatch.setattr(gold, "SMALL_DIMENSION", 1)
+    assert _rows(gold.fct_sales_by_day(*models)) == expected
+
+
 def _files_by_day(path):
     out = {}
     for entry in os.listdir(path):
