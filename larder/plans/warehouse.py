@@ -50,14 +50,14 @@ def refresh_warehouse(registry: Registry, ctx: RunContext, state: str = "") -> D
     def write(name: str, df: DataFrame) -> DataFrame:
         date_col, order_by = gold.LAYOUTS[name]
         full = f"retail_gold.{name}"
-        stored[full], rows = registry.write_version(full, df, order_by, date_col)
+        stored[full], rows = registry.write_version(full, df, order_by, date_col, name in gold.PLACED)
         return rows
 
     # The deduplicated sale lines feed both the customer dimension and the line fact.
     ensure_checkpoint_dir(spark)
     lines = views["stg_transactions"].checkpoint()
     customers = write("dim_customer", gold.dim_customer(views["stg_customers"], lines, ctx.as_of, ctx.run_ts))
-    sales = write("fct_sales", gold.fct_sales(lines, views["stg_products"], views["stg_stores"]))
+    sales = write("fct_sales", gold.fct_sales_by_day(lines, views["stg_products"], views["stg_stores"]))
     products = write("dim_product", gold.dim_product(views["stg_products"], ctx.run_ts))
     write("dim_store", gold.dim_store(views["stg_stores"], ctx.run_ts))
     write("dim_date", gold.sale_calendar(spark.table("retail_bronze.raw_transactions")))
