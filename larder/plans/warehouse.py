@@ -16,7 +16,7 @@ from larder.operators import latest_per_key
 from larder.plans import gold, silver, silver_views
 from larder.plans.quality import RESULT_COLUMNS, run_quality_suite
 from larder.sources.registry import Registry, select_files
-from larder.sources.sinks import append_rows, layout, write_table
+from larder.sources.sinks import append_rows, by_day, layout, write_table
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
@@ -119,8 +119,8 @@ def refresh_sales_partitions(
     New loads are raw rows ingested at or after ``since``. Their line keys are
     the affected lines; a day is rewritten when it held one of them before or
     holds one after. The new content of such a day is its stored rows of
-    unaffected lines plus the rebuilt affected lines, so only the affected
-    lines' bronze rows and the affected days are read. When a dimension changed
+    unaffected lines plus the rebuilt affected lines, so only the new bronze
+    rows and the affected days are read. When a dimension changed
     every day is rewritten. Days left empty (the NULL day too) are overwritten
     with nothing.
     """
@@ -130,15 +130,18 @@ def refresh_sales_partitions(
     columns.insert(1, "transaction_date")
     stored = stored.select(*columns)
 
+    ensure_checkpoint_dir(spark)
     if dimensions_changed:
-        rebuilt = gold.fct_sales(silver.stg_transactions(raw_transactions), products, stores)
-        dates = [r[0] for r in stored.select("transaction_date").union(rebuilt.select("transaction_date")).distinct().collect()]
-        _overwrite_days(spark, table_path, rebuilt, dates)
+        lines = silver.stg_transactions(raw_transactions).checkpoint()
+        present = {r[0] for r in lines.select("transaction_date").distinct().collect()}
+        dates = list(present | {r[0] for r in stored.select("transaction_date").distinct().collect()})
+        _overwrite_days(spark, table_path, gold.fct_sales_by_day(lines, products, stores), dates, present)
         return PartitionRefresh(sorted(dates, key=lambda d: (d is None, d)), full_rebuild=True)
 
-    new_keys = raw_transactions.where(F.col("_ingested_at") >= F.lit(since)).select(*keys).distinct()
-    affected_raw = raw_transactions.join(new_keys, _null_safe_keys(raw_transactions, new_keys, keys), "left_semi")
-    rebuilt_lines = gold.fct_sales(silver.stg_transactions(affected_raw), products, stores)
+    # The latest version of an affected line is always a new row, so older bronze rows need not be read.
+    new_raw = raw_transactions.where(F.col("_ingested_at") >= F.lit(since))
+    new_keys = new_raw.select(*keys).distinct()
+    rebuilt_lines = gold.fct_sales(silver.stg_transactions(new_raw).checkpoint(), products, stores)
 
     held = stored.join(new_keys, _null_safe_keys(stored, new_keys, keys), "left_semi").select("transaction_date")
     days = held.union(rebuilt_lines.select("transaction_date")).distinct()
@@ -153,23 +156,22 @@ def refresh_sales_partitions(
     kept = stored.where(in_days).join(new_keys, _null_safe_keys(stored, new_keys, keys), "left_anti")
     new_content = kept.unionByName(rebuilt_lines.where(in_days))
     # Materialise before overwriting: the new content reads the partitions it replaces.
-    ensure_checkpoint_dir(spark)
-    staged = new_content.checkpoint(eager=True)
-    _overwrite_days(spark, table_path, staged, dates)
+    staged = by_day(new_content, "transaction_date").checkpoint(eager=True)
+    present = {r[0] for r in staged.select("transaction_date").distinct().collect()}
+    _overwrite_days(spark, table_path, staged, dates, present)
     return PartitionRefresh(sorted(dates, key=lambda d: (d is None, d)))
 
 
-def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, dates: list) -> None:
-    """Replace exactly the given day partitions of a table with ``content``."""
+def _overwrite_days(spark: SparkSession, table_path: str, content: DataFrame, dates: list, present: set) -> None:
+    """Replace exactly the given day partitions of a table with ``content``, placed by day; it has the days ``present``."""
     _, order_by = gold.LAYOUTS["fct_sales"]
     (
-        layout(content, order_by, "transaction_date")
+        layout(content, order_by, "transaction_date", placed=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("transaction_date")
         .parquet(table_path)
     )
-    present = {r[0] for r in content.select("transaction_date").distinct().collect()}
     emptied = [d for d in dates if d not in present]
     if not emptied:
         return
@@ -248,7 +250,7 @@ def merge_customer_updates(incoming_raw: DataFrame, path: str, as_of: dt.date) -
     return changed.count()
 
 
-def write_sales_fact(path: str, sales: DataFrame) -> None:
-    """Store a sales fact by day, ordered by store and product within a day."""
+def write_sales_fact(path: str, sales: DataFrame, placed: bool = False) -> None:
+    """Store a sales fact by day, ordered by store and product within a day; ``placed`` rows are not moved again."""
     date_col, order_by = gold.LAYOUTS["fct_sales"]
-    write_table(sales, path, order_by, date_col)
+    write_table(sales, path, order_by, date_col, placed=placed)

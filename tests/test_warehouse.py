@@ -106,6 +106,21 @@ def test_incremental_refresh_equals_full_rebuild_and_keeps_other_days(spark, scr
     assert _rows(stored) == _rows(full)
 
 
+def test_incremental_refresh_reads_only_new_bronze_rows(spark, scratch):
+    feeds = Feeds(spark, data_folder("odd"))
+    cutoff = dt.datetime(2024, 12, 15, tzinfo=dt.timezone.utc)
+    raw = feeds.transactions.where("transaction_date >= '2024-12-01'").checkpoint()
+    older = F.col("_ingested_at") < F.lit(cutoff)
+    path = tempfile.mkdtemp(prefix="incr-", dir=scratch) + "/fct_sales"
+    products, stores = silver.stg_products(feeds.products), silver.stg_stores(feeds.stores)
+    warehouse.write_sales_fact(path, gold.fct_sales(silver.stg_transactions(raw.where(older)), products, stores))
+    unreadable = F.when(older, F.raise_error(F.lit("an older row is read"))).otherwise(F.col("payment_method"))
+    landed = raw.withColumn("payment_method", unreadable)
+    assert warehouse.refresh_sales_partitions(spark, path, landed, products, stores, cutoff, False).rewritten_dates
+    full = gold.fct_sales(silver.stg_transactions(raw), products, stores)
+    assert _rows(read_table(spark, path, full.columns)) == _rows(full)
+
+
 def _part_files(path):
     return {part: sorted(os.listdir(os.path.join(path, part))) for part in os.listdir(path) if part.startswith("part=")}
 
