@@ -42,7 +42,8 @@ def refresh_warehouse(registry: Registry, ctx: RunContext, state: str = "") -> D
     """
     spark = registry.spark
     queries = silver_views.queries(ctx.as_of)
-    if any(registry.query(name) != query for name, query in queries.items()):
+    # A new session does not know the views yet, even if they are published.
+    if any(registry.query(name) != query or not spark.catalog.tableExists(name) for name, query in queries.items()):
         registry.publish(queries)
     views = {name: spark.table(f"retail_silver.{name}") for name in SILVER_VIEWS}
     stored: dict[str, str] = {}

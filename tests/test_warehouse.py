@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.config import RunContext
-from larder.plans import gold, silver, warehouse
+from larder.plans import gold, silver, silver_views, warehouse
 from larder.schemas import FEEDS
 from larder.sources import bronze as bronze_io
 from larder.sources.feeds import Feeds, table_path
-from larder.sources.registry import Registry
+from larder.sources.registry import Registry, select_files
 from larder.sources.sinks import read_table
 from tests.conftest import data_folder
 from tests.plan_text import plan_text
@@ -66,6 +66,16 @@ def test_failed_refresh_leaves_previous_tables(spark, scratch, monkeypatch, brok
     assert spark.table("retail_gold.fct_sales").count() > 0 and spark.table(warehouse.HISTORY).count() == 5
 
 
+def test_refresh_finds_published_views_in_a_new_session(spark, scratch, monkeypatch):
+    registry = Registry(spark, tempfile.mkdtemp(prefix="views-", dir=scratch))
+    registry.publish({f"retail_bronze.{t}": select_files(table_path(data_folder("odd"), t)) for t, _, _ in FEEDS.values()})
+    registry.publish(silver_views.queries(CTX.as_of))
+    spark.sql("DROP VIEW retail_silver.stg_transactions")  # as in a session that has not seen it
+    monkeypatch.setattr(gold, "dim_customer", lambda *_: spark.sql("SELECT raise_error('views were found')"))
+    with pytest.raises(Exception, match="views were found"):
+        warehouse.refresh_warehouse(registry, CTX)
+
+
 def test_sale_lines_move_to_their_days_before_they_get_attributes(spark, monkeypatch):
     feeds = Feeds(spark, data_folder("odd"))
     models = silver.stg_transactions(feeds.transactions), silver.stg_products(feeds.products), silver.stg_stores(feeds.stores)
