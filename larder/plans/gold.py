@@ -281,12 +281,15 @@ def fct_daily_sales(sales: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> D
     Distinct transaction and customer counts are not additive across rows; ''
     counts as a customer here. Margin is recomputed from the sums, so a line
     with unknown cost adds revenue but no profit.
+
+    The ids of a group are counted as sets. The stored fact keeps a day together, so a task hands on few
+    rows for each group; counting two columns with ``count_distinct`` would first copy every line.
     """
     keys = ["transaction_date", "store_id", "store_region", "channel"]
     agg = sales.groupBy(*keys).agg(
-        F.count_distinct("transaction_id").cast("long").alias("transaction_count"),
+        F.size(F.collect_set("transaction_id")).cast("long").alias("transaction_count"),
         F.sum("quantity").cast("long").alias("units_sold"),
-        F.count_distinct("customer_id").cast("long").alias("unique_customers"),
+        F.size(F.collect_set("customer_id")).cast("long").alias("unique_customers"),
         F.sum("total_amount").cast("decimal(38,2)").alias("gross_revenue"),
         F.sum("discount_amount").cast("decimal(38,2)").alias("total_discounts"),
         F.sum("gross_profit").cast("decimal(38,2)").alias("gross_profit"),

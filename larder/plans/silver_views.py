@@ -15,11 +15,15 @@ _SPACES = "".join(f"\\u{ord(c):04x}" for c in UNICODE_WHITESPACE)
 
 
 def _latest(table: str, *keys: str) -> str:
-    """The latest row of each key: the greatest load time, ties broken by the other columns in schema order."""
+    """The latest row of each key: the greatest load time, ties broken by the other columns in schema order.
+
+    A hash leads the sort, as its comparison is quick. That of a sale leaves the sale's lines side by side.
+    """
     others = [c for c in TABLE_SCHEMAS[table].fieldNames() if c not in (*keys, "_ingested_at")]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["_ingested_at", *others])
     group = ", ".join(keys)
-    rank = f"row_number() OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {order})"
+    lead = "transaction_id" if "transaction_id" in keys else group
+    rank = f"row_number() OVER (PARTITION BY xxhash64({lead}), {group} ORDER BY {order})"
     return f"(SELECT * FROM (SELECT *, {rank} AS version_rank FROM retail_bronze.{table}) WHERE version_rank = 1)"
 
 

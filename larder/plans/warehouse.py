@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -15,7 +16,7 @@ from larder.functions import activity_status, days_between
 from larder.operators import latest_per_key
 from larder.plans import gold, silver, silver_views
 from larder.plans.quality import RESULT_COLUMNS, run_quality_suite
-from larder.sources.registry import Registry, select_files
+from larder.sources.registry import Registry, bucketed, select_files
 from larder.sources.sinks import append_rows, by_day, layout, write_table
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
@@ -23,12 +24,43 @@ GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sale
 HISTORY = "retail_data_quality.test_results"
 
 
+# Large bronze tables are stored in buckets of these columns, which belong to the keys of their silver views.
+BRONZE_BUCKETS = {
+    "raw_transactions": ["transaction_id"],
+    "raw_customers": ["customer_id"],
+    "raw_inventory": ["store_id", "product_id"],
+}
+# A bucket is read by one task: as many as a shuffle has partitions when a table is first filled, at least this many.
+LEAST_BUCKETS = 64
+
+
 def append_bronze(registry: Registry, rows: Mapping[str, DataFrame]) -> None:
-    """Append newly landed rows to the stored bronze tables; views over them show the rows at once."""
+    """Append newly landed rows to the stored bronze tables; views over them show the rows at once.
+
+    All versions of a key share a bucket. Rows are dealt to buckets once, when they land, and every
+    later search for the latest versions finds them together instead of moving the whole table again.
+    """
+    published = {}
     for table, df in rows.items():
-        df.write.mode("append").parquet(registry.folder(f"retail_bronze.{table}"))
-    names = [f"retail_bronze.{table}" for table in rows]
-    registry.publish({name: select_files(registry.folder(name)) for name in names if not registry.query(name)})
+        name = f"retail_bronze.{table}"
+        folder, known = registry.folder(name), registry.query(name)
+        # Catalogs of several warehouses can meet in a session, so the table's name tells its folder.
+        stored = f"{name}_{zlib.crc32(folder.encode()):08x}"
+        if table not in BRONZE_BUCKETS or known == select_files(folder):
+            df.write.mode("append").parquet(folder)
+            published |= {} if known else {name: select_files(folder)}
+            continue
+        keys = BRONZE_BUCKETS[table]
+        buckets = max(LEAST_BUCKETS, int(registry.spark.conf.get("spark.sql.shuffle.partitions")))
+        definition = {stored: registry.query(stored) or bucketed(folder, df.schema, keys, buckets)}
+        registry.define(definition)
+        # Lines of a sale are alike, so they take less room on their way side by side. Spark drops a sort
+        # that another one follows, unless the rows are counted in between.
+        placed = df.select(*registry.spark.table(stored).columns).sortWithinPartitions(*keys)
+        counted = placed.observe(f"landed in {table}", F.count(F.lit(1)).alias("rows"))
+        counted.repartition(buckets, *keys).write.insertInto(stored)
+        published |= {} if known else definition | {name: f"SELECT * FROM {stored}"}
+    registry.publish(published)
 
 
 def refresh_warehouse(registry: Registry, ctx: RunContext, state: str = "") -> DataFrame:

@@ -5,6 +5,9 @@ Here the catalog is a log of files under the warehouse's root instead: each entr
 name stands for. A stored table is a query over the folder of its current version, a silver view a query
 over bronze, so both list their files anew on each use. :meth:`Registry.attach` makes all names known to
 a session. Publishing several names is one append, so readers see all of them change or none.
+
+A name can also stand for a table in buckets (see :func:`bucketed`). A session keeps the list of such a
+table's files once it has read them: rows that another session appended show after the next ``attach``.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from larder.sources.sinks import is_missing, write_table
+from larder.sources.sinks import COMPRESSION, is_missing, write_table
 
 # Later databases may refer to names in earlier ones.
 DATABASES = ("retail_bronze", "retail_silver", "retail_gold", "retail_data_quality")
@@ -31,6 +35,14 @@ def select_files(path: str, columns: Sequence[str] = ("*",)) -> str:
     return f"SELECT {', '.join(names)} FROM parquet.`{path}`"
 
 
+def bucketed(path: str, schema: StructType, keys: Sequence[str], buckets: int) -> str:
+    """A table in a folder whose rows are dealt by keys, so that Spark groups by these keys without moving rows."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    by = ", ".join(f"`{key}`" for key in keys)
+    storage = f"USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION '{path}'"
+    return f"({columns}) {storage} CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS"
+
+
 class Registry:
     """Names of the warehouse under ``root``, each ``<database>.<table>``."""
 
@@ -62,19 +74,25 @@ class Registry:
         """Let each name stand for a query from now on, all at once, and attach them to this session."""
         now = dt.datetime.now(tz=dt.timezone.utc)
         rows = [(name, query, state, now) for name, query in queries.items()]
-        self._define(queries)
+        self.define(queries)
         self.spark.createDataFrame(rows, _ENTRY).coalesce(1).write.mode("append").parquet(f"{self.root}/_names")
 
     def attach(self) -> list[str]:
         """Make all names known to this session; returns them."""
         latest = self.entries().groupBy("name").agg(F.max_by("query", "published_at").alias("query")).collect()
-        self._define({row["name"]: row["query"] for row in latest})
+        self.define({row["name"]: row["query"] for row in latest})
         return sorted(row["name"] for row in latest)
 
-    def _define(self, queries: Mapping[str, str]) -> None:
-        for name in sorted(queries, key=lambda n: DATABASES.index(n.split(".")[0])):
+    def define(self, queries: Mapping[str, str]) -> None:
+        """Make names known to this session alone; tables in buckets come before the views that read them."""
+        in_buckets = {name for name, query in queries.items() if query.startswith("(")}
+        for name in sorted(queries, key=lambda n: (DATABASES.index(n.split(".")[0]), n not in in_buckets)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {queries[name]}")
+            if name in in_buckets:
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {queries[name]}")
+                self.spark.catalog.refreshTable(name)
+            else:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {queries[name]}")
 
     def write_version(
         self, name: str, df: DataFrame, order_by: Sequence[str] = (), date_col: str | None = None, placed: bool = False

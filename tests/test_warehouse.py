@@ -76,6 +76,42 @@ def test_refresh_finds_published_views_in_a_new_session(spark, scratch, monkeypa
         warehouse.refresh_warehouse(registry, CTX)
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_latest_rows_of_appended_bronze_are_found_without_a_shuffle(spark, scratch, plain):
+    registry = Registry(spark, tempfile.mkdtemp(prefix="buckets-", dir=scratch))
+    raw = _raw(spark, "odd")
+    if plain:  # a warehouse whose bronze was stored without buckets goes on as it is
+        folders = {f"retail_bronze.{table}": registry.folder(f"retail_bronze.{table}") for table in raw}
+        for table, df in raw.items():
+            df.limit(0).write.parquet(folders[f"retail_bronze.{table}"])
+        registry.publish({name: select_files(folder) for name, folder in folders.items()})
+    first = F.xxhash64("_ingested_at", "_source_system") % 2 == 0
+    for rows in (first, ~first):
+        warehouse.append_bronze(registry, {table: df.where(rows) for table, df in raw.items()})
+        registry.publish(silver_views.queries(CTX.as_of))
+    models = {
+        "stg_transactions": silver.stg_transactions(raw["raw_transactions"]),
+        "stg_customers": silver.stg_customers(raw["raw_customers"], CTX.as_of),
+        "stg_inventory": silver.stg_inventory(raw["raw_inventory"]),
+    }
+    for name, model in models.items():
+        found = spark.table(f"retail_silver.{name}")
+        assert ("Exchange" in plan_text(found, "simple")) == plain, name
+        assert _rows(found) == _rows(model), name
+
+
+def test_daily_sales_do_not_copy_each_line_to_count_ids(spark):
+    rows = [("t1", "c1"), ("t1", "c1"), ("t2", ""), ("t3", None), ("t3", "c1")]
+    sales = spark.createDataFrame(rows, "transaction_id string, customer_id string").selectExpr(
+        "*", "DATE'2024-05-01' AS transaction_date", "'s' AS store_id", "'r' AS store_region", "'web' AS channel",
+        "1L AS quantity", "2.00BD AS total_amount", "0.00BD AS discount_amount", "1.00BD AS gross_profit",
+    )
+    daily = gold.fct_daily_sales(sales)
+    assert "Expand" not in plan_text(daily, "simple")
+    row = daily.first()
+    assert (row["transaction_count"], row["unique_customers"], row["units_sold"]) == (3, 2, 5)
+
+
 def test_sale_lines_move_to_their_days_before_they_get_attributes(spark, monkeypatch):
     feeds = Feeds(spark, data_folder("odd"))
     models = silver.stg_transactions(feeds.transactions), silver.stg_products(feeds.products), silver.stg_stores(feeds.stores)
